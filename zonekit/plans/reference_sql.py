@@ -1,0 +1,348 @@
+"""Reference SQL for the reports and checks, in DuckDB's dialect.
+
+Each constant states what one job returns, written independently of the Spark
+plan, over views named after the stored tables (``ae_landed``, ``ae_processed``,
+``ae_quarantine``, ``landed_files``, ``pipeline_events``, ``value_fixes``). The
+test suite runs them in DuckDB and compares the rows with the Spark jobs.
+Timestamps are read in UTC.
+"""
+
+from __future__ import annotations
+
+# White space that makes a required field count as missing (Python's isspace set).
+_WS = r"[\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _blank(c: str) -> str:
+    return f"regexp_full_match(coalesce({c}, ''), '{_WS}*')"
+
+
+def _present(c: str) -> str:
+    return f"coalesce({c}, '') <> ''"
+
+
+def _date(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND NOT starts_with({c}, '0000') "
+        f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END)"
+    )
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_FIELDS = ["subject_id", "study_id", "adverse_event", "severity", "onset_date", "report_date"]
+_SIX = ", ".join(_FIELDS)
+
+_SUBJECT_BAD = f"({_present('subject_id')} AND NOT regexp_full_match(subject_id, 'SUB-\\p{{Nd}}{{5}}\\n?'))"
+_SEVERITY_BAD = f"({_present('severity')} AND severity NOT IN ('MILD', 'MODERATE', 'SEVERE', 'LIFE_THREATENING'))"
+_ONSET_BAD = f"({_present('onset_date')} AND {_date('onset_date')} IS NULL)"
+_REPORT_BAD = f"({_present('report_date')} AND {_date('report_date')} IS NULL)"
+_ORDER_BAD = f"coalesce({_date('report_date')} < {_date('onset_date')}, false)"
+
+# Full validation text of a row, NULL when it passes.
+VALIDATION_ERROR = (
+    "nullif(concat_ws(', ', "
+    + ", ".join(f"CASE WHEN {_blank(f)} THEN 'Missing required field: {f}' END" for f in _FIELDS)
+    + f", CASE WHEN {_SUBJECT_BAD} THEN 'Invalid subject_id format: ''' || subject_id || '''' END"
+    + f", CASE WHEN {_SEVERITY_BAD} THEN 'Invalid severity value: ''' || severity || '''' END"
+    + f", CASE WHEN {_ONSET_BAD} THEN 'Invalid onset_date format: ''' || onset_date || '''' END"
+    + f", CASE WHEN {_REPORT_BAD} THEN 'Invalid report_date format: ''' || report_date || '''' END"
+    + f", CASE WHEN {_ORDER_BAD} THEN 'report_date ''' || report_date || ''' is before onset_date ''' "
+    "|| onset_date || '''' END"
+    + "), '')"
+)
+
+_LAG = f"({_date('report_date')} - {_date('onset_date')})"
+_TERM = f"lower({_strip('adverse_event')})"
+_PCT = "((20000 * v + t) // (2 * t)) / 100.0"
+
+VALIDATE_RECORDS = f"SELECT upload_id, line_no, {VALIDATION_ERROR} AS validation_error FROM ae_landed"
+
+VALID_RECORDS = f"SELECT upload_id, line_no, {_SIX} FROM ae_landed WHERE {VALIDATION_ERROR} IS NULL"
+
+INVALID_RECORDS = (
+    f"SELECT upload_id, line_no, {_SIX}, {VALIDATION_ERROR} AS validation_error "
+    f"FROM ae_landed WHERE {VALIDATION_ERROR} IS NOT NULL"
+)
+
+MISSING_FIELD_CHECK = " UNION ALL ".join(
+    f"SELECT upload_id, line_no, '{f}' AS field, 'Missing required field: {f}' AS message "
+    f"FROM ae_landed WHERE {_blank(f)}"
+    for f in _FIELDS
+)
+
+SUBJECT_ID_FORMAT_CHECK = (
+    "SELECT upload_id, line_no, subject_id, 'Invalid subject_id format: ''' || subject_id || '''' AS message "
+    f"FROM ae_landed WHERE {_SUBJECT_BAD}"
+)
+
+SEVERITY_VALUE_CHECK = (
+    "SELECT upload_id, line_no, severity, 'Invalid severity value: ''' || severity || '''' AS message "
+    f"FROM ae_landed WHERE {_SEVERITY_BAD}"
+)
+
+DATE_FORMAT_CHECK = " UNION ALL ".join(
+    f"SELECT upload_id, line_no, '{f}' AS field, {f} AS value, "
+    f"'Invalid {f} format: ''' || {f} || '''' AS message FROM ae_landed "
+    f"WHERE {_present(f)} AND {_date(f)} IS NULL"
+    for f in ("onset_date", "report_date")
+)
+
+DATE_ORDER_CHECK = (
+    "SELECT upload_id, line_no, onset_date, report_date, "
+    f"CAST({_date('onset_date')} - {_date('report_date')} AS INTEGER) AS days_before, "
+    "'report_date ''' || report_date || ''' is before onset_date ''' || onset_date || '''' AS message "
+    f"FROM ae_landed WHERE {_ORDER_BAD}"
+)
+
+RUN_COUNTS = (
+    "SELECT count(*)::BIGINT AS total_records, "
+    f"count_if({VALIDATION_ERROR} IS NULL)::BIGINT AS valid_records, "
+    f"count_if({VALIDATION_ERROR} IS NOT NULL)::BIGINT AS invalid_records FROM ae_landed"
+)
+
+QUALITY_BY_STUDY = (
+    "SELECT study_id, t AS total_records, v AS valid_records, t - v AS invalid_records, "
+    f"{_PCT} AS valid_pct FROM (SELECT study_id, count(*)::BIGINT AS t, "
+    f"count_if({VALIDATION_ERROR} IS NULL)::BIGINT AS v FROM ae_landed GROUP BY study_id)"
+)
+
+_RULE_FLAGS = (
+    [(f"'required'", f"'{f}'", _blank(f)) for f in _FIELDS]
+    + [
+        ("'pattern'", "'subject_id'", _SUBJECT_BAD),
+        ("'allowed_values'", "'severity'", _SEVERITY_BAD),
+        ("'iso_date'", "'onset_date'", _ONSET_BAD),
+        ("'iso_date'", "'report_date'", _REPORT_BAD),
+        ("'date_order'", "'report_date'", _ORDER_BAD),
+    ]
+)
+
+
+def _rule_counts(table: str, by: str) -> str:
+    parts = [
+        f"SELECT {by}{rule} AS rule, {col} AS column_name, count(*)::BIGINT AS record_count "
+        f"FROM {table} WHERE {cond} GROUP BY ALL"
+        for rule, col, cond in _RULE_FLAGS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+RULE_FAILURES_BY_UPLOAD = _rule_counts("ae_landed", "upload_id, ")
+
+RULE_FAILURE_SUMMARY = _rule_counts("ae_quarantine", "")
+
+REPEATED_LANDED_LINES = (
+    f"SELECT upload_id, {_SIX}, count(*)::BIGINT AS copies, list_sort(list(line_no)) AS line_numbers "
+    f"FROM ae_landed GROUP BY upload_id, {_SIX} HAVING count(*) >= 2"
+)
+
+RECENT_RECORDS = (
+    f"SELECT {_SIX}, ingestion_timestamp FROM ae_processed ORDER BY ingestion_timestamp DESC, "
+    + ", ".join(f"{f} ASC NULLS LAST" for f in _FIELDS)
+    + " LIMIT 100"
+)
+
+SEVERITY_COUNTS = (
+    "SELECT study_id, severity, count(*)::BIGINT AS event_count FROM ae_processed "
+    "GROUP BY study_id, severity ORDER BY study_id, event_count DESC"
+)
+
+HIGH_SEVERITY_LAG = (
+    f"SELECT {_SIX}, CAST({_LAG} AS BIGINT) AS days_to_report FROM ae_processed "
+    "WHERE severity IN ('SEVERE', 'LIFE_THREATENING') ORDER BY onset_date DESC"
+)
+
+LATE_HIGH_SEVERITY_REPORTS = (
+    f"SELECT {_SIX}, CAST({_LAG} AS BIGINT) AS days_to_report, ingestion_timestamp FROM ae_processed "
+    f"WHERE severity IN ('SEVERE', 'LIFE_THREATENING') AND {_LAG} > 15"
+)
+
+STUDY_PROFILE = (
+    "SELECT study_id, count(*)::BIGINT AS total_records, min(onset_date) AS earliest_onset, "
+    "max(onset_date) AS latest_onset, min(ingestion_timestamp) AS first_ingested, "
+    "max(ingestion_timestamp) AS last_ingested FROM ae_processed GROUP BY study_id ORDER BY study_id"
+)
+
+QUARANTINE_AUDIT = (
+    f"SELECT {_SIX}, validation_error, ingestion_timestamp FROM ae_quarantine "
+    "ORDER BY ingestion_timestamp DESC, "
+    + ", ".join(f"{f} ASC NULLS LAST" for f in [*_FIELDS, "validation_error"])
+    + " LIMIT 200"
+)
+
+ERROR_SUMMARY = (
+    "SELECT validation_error, count(*)::BIGINT AS record_count FROM ae_quarantine "
+    "GROUP BY validation_error ORDER BY record_count DESC"
+)
+
+ERROR_SUMMARY_BY_STUDY = (
+    "SELECT study_id, validation_error, count(*)::BIGINT AS record_count FROM ae_quarantine "
+    "GROUP BY study_id, validation_error"
+)
+
+
+def _ratio(bucket: str, name: str) -> str:
+    return (
+        f"WITH p AS (SELECT {bucket} AS b, count(*)::BIGINT AS n FROM ae_processed GROUP BY 1), "
+        f"q AS (SELECT {bucket} AS b, count(*)::BIGINT AS n FROM ae_quarantine GROUP BY 1), "
+        "j AS (SELECT coalesce(p.b, q.b) AS b, coalesce(p.n, 0) AS v, coalesce(q.n, 0) AS i "
+        "FROM p FULL OUTER JOIN q ON p.b = q.b) "
+        f"SELECT b AS {name}, v AS valid_records, i AS invalid_records, v + i AS total_records, "
+        f"((20000 * v + (v + i)) // (2 * (v + i))) / 100.0 AS valid_pct FROM j ORDER BY b DESC"
+    )
+
+
+QUALITY_RATIO = _ratio("date_trunc('minute', timezone('UTC', ingestion_timestamp))", "run_window")
+
+QUALITY_RATIO_DAILY = _ratio("CAST(timezone('UTC', ingestion_timestamp) AS DATE)", "run_day")
+
+LIFE_THREATENING_EVENTS = (
+    f"SELECT {_SIX}, patient_name, ingestion_timestamp FROM ae_processed "
+    "WHERE severity = 'LIFE_THREATENING' ORDER BY onset_date ASC"
+)
+
+STUDY_RECORDS = (
+    f"SELECT {_SIX}, patient_name, ingestion_timestamp FROM ae_processed WHERE study_id = 'KVB-0417'"
+)
+
+MONTHLY_ONSET_COUNTS = (
+    "SELECT study_id, substr(onset_date, 1, 7) AS onset_month, severity, count(*)::BIGINT AS event_count "
+    "FROM ae_processed GROUP BY ALL"
+)
+
+REPORTING_LAG_BY_SEVERITY = (
+    "SELECT study_id, severity, count(*)::BIGINT AS reports, min(lag)::BIGINT AS min_days, "
+    "max(lag)::BIGINT AS max_days, avg(lag)::DOUBLE AS avg_days "
+    f"FROM (SELECT study_id, severity, {_LAG} AS lag FROM ae_processed) GROUP BY study_id, severity"
+)
+
+TOP_ADVERSE_EVENTS = (
+    "SELECT study_id, term, event_count, term_rank FROM ("
+    "SELECT study_id, term, event_count, "
+    "CAST(rank() OVER (PARTITION BY study_id ORDER BY event_count DESC) AS INTEGER) AS term_rank "
+    f"FROM (SELECT study_id, {_TERM} AS term, count(*)::BIGINT AS event_count FROM ae_processed GROUP BY ALL)"
+    ") WHERE term_rank <= 10"
+)
+
+ADVERSE_EVENT_TERM_COUNTS = (
+    f"SELECT {_TERM} AS term, count(*)::BIGINT AS event_count, count(DISTINCT study_id)::BIGINT AS studies, "
+    "(count_if(severity IN ('SEVERE', 'LIFE_THREATENING')) / count(*))::DOUBLE AS severe_share "
+    "FROM ae_processed GROUP BY 1"
+)
+
+SUBJECT_EVENT_COUNTS = (
+    "SELECT study_id, subject_id, count(*)::BIGINT AS events, "
+    "count_if(severity IN ('SEVERE', 'LIFE_THREATENING'))::BIGINT AS serious_events, "
+    "min(onset_date) AS first_onset, max(onset_date) AS last_onset FROM ae_processed GROUP BY ALL"
+)
+
+FUTURE_DATED_REPORTS = (
+    f"SELECT {_SIX}, ingestion_timestamp, "
+    f"CAST({_date('report_date')} - CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS INTEGER) AS days_ahead "
+    f"FROM ae_processed WHERE {_date('report_date')} > CAST(timezone('UTC', ingestion_timestamp) AS DATE)"
+)
+
+CROSS_STUDY_SUBJECTS = (
+    "SELECT subject_id, count(DISTINCT study_id)::BIGINT AS study_count, "
+    "list_sort(list(DISTINCT study_id)) AS studies, count(*)::BIGINT AS events "
+    "FROM ae_processed GROUP BY subject_id HAVING count(DISTINCT study_id) >= 2"
+)
+
+STUDY_ID_VARIANTS = (
+    f"SELECT upper({_strip('study_id')}) AS canonical, list_sort(list(DISTINCT study_id)) AS variants, "
+    "count(*)::BIGINT AS records FROM ae_processed GROUP BY 1 HAVING count(DISTINCT study_id) >= 2"
+)
+
+DUPLICATE_REPORT_GROUPS = (
+    f"SELECT {_SIX}, count(*)::BIGINT AS copies, count(DISTINCT ingestion_timestamp)::BIGINT AS loads "
+    f"FROM ae_processed GROUP BY {_SIX} HAVING count(*) >= 2"
+)
+
+PII_AUDIT = (
+    "SELECT zone, ingestion_timestamp, count(*)::BIGINT AS rows_with_name, "
+    "count(DISTINCT study_id)::BIGINT AS studies FROM ("
+    "SELECT 'processed' AS zone, ingestion_timestamp, study_id, patient_name FROM ae_processed "
+    "UNION ALL SELECT 'quarantine', ingestion_timestamp, study_id, patient_name FROM ae_quarantine) "
+    f"WHERE NOT {_blank('patient_name')} GROUP BY zone, ingestion_timestamp"
+)
+
+PROCESSED_REVALIDATION = (
+    f"SELECT {_SIX}, ingestion_timestamp, {VALIDATION_ERROR} AS validation_error FROM ae_processed "
+    f"WHERE {VALIDATION_ERROR} IS NOT NULL"
+)
+
+INVALID_VALUE_PROFILE = (
+    "WITH bad AS ("
+    f"SELECT 'subject_id' AS column_name, subject_id AS bad_value FROM ae_quarantine WHERE {_SUBJECT_BAD} "
+    f"UNION ALL SELECT 'severity', severity FROM ae_quarantine WHERE {_SEVERITY_BAD} "
+    f"UNION ALL SELECT 'onset_date', onset_date FROM ae_quarantine WHERE {_ONSET_BAD} "
+    f"UNION ALL SELECT 'report_date', report_date FROM ae_quarantine WHERE {_REPORT_BAD}) "
+    "SELECT column_name, bad_value, count(*)::BIGINT AS record_count, "
+    "EXISTS (SELECT 1 FROM value_fixes f WHERE f.column_name = bad.column_name "
+    "AND f.bad_value = bad.bad_value) AS has_fix FROM bad GROUP BY column_name, bad_value"
+)
+
+HEADER_CHECK = (
+    "SELECT upload_id, "
+    "list_filter(['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', 'report_date'], "
+    "lambda x: NOT list_contains(string_split(header, ','), x)) AS missing_columns, "
+    "list_filter(string_split(header, ','), "
+    "lambda x: NOT list_contains(['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', "
+    "'report_date'], x)) AS extra_columns FROM landed_files WHERE header IS NOT NULL"
+)
+
+REUPLOAD_DETECTION = (
+    "SELECT upload_id, file_key, previous_upload_id, copies_before, same_size FROM ("
+    "SELECT upload_id, file_key, "
+    "lag(upload_id) OVER w AS previous_upload_id, "
+    "(row_number() OVER w - 1)::BIGINT AS copies_before, "
+    "n_bytes = lag(n_bytes) OVER w AS same_size "
+    "FROM landed_files WINDOW w AS (PARTITION BY file_key ORDER BY landed_at, upload_id)) "
+    "WHERE copies_before > 0"
+)
+
+# Jobs with a reference statement, keyed by job name.
+BY_JOB: dict[str, str] = {
+    "validate_records": VALIDATE_RECORDS,
+    "valid_records": VALID_RECORDS,
+    "invalid_records": INVALID_RECORDS,
+    "missing_field_check": MISSING_FIELD_CHECK,
+    "subject_id_format_check": SUBJECT_ID_FORMAT_CHECK,
+    "severity_value_check": SEVERITY_VALUE_CHECK,
+    "date_format_check": DATE_FORMAT_CHECK,
+    "date_order_check": DATE_ORDER_CHECK,
+    "run_counts": RUN_COUNTS,
+    "quality_by_study": QUALITY_BY_STUDY,
+    "rule_failures_by_upload": RULE_FAILURES_BY_UPLOAD,
+    "rule_failure_summary": RULE_FAILURE_SUMMARY,
+    "repeated_landed_lines": REPEATED_LANDED_LINES,
+    "recent_records": RECENT_RECORDS,
+    "severity_counts": SEVERITY_COUNTS,
+    "high_severity_lag": HIGH_SEVERITY_LAG,
+    "late_high_severity_reports": LATE_HIGH_SEVERITY_REPORTS,
+    "study_profile": STUDY_PROFILE,
+    "quarantine_audit": QUARANTINE_AUDIT,
+    "error_summary": ERROR_SUMMARY,
+    "error_summary_by_study": ERROR_SUMMARY_BY_STUDY,
+    "quality_ratio": QUALITY_RATIO,
+    "quality_ratio_daily": QUALITY_RATIO_DAILY,
+    "life_threatening_events": LIFE_THREATENING_EVENTS,
+    "study_records": STUDY_RECORDS,
+    "monthly_onset_counts": MONTHLY_ONSET_COUNTS,
+    "reporting_lag_by_severity": REPORTING_LAG_BY_SEVERITY,
+    "top_adverse_events": TOP_ADVERSE_EVENTS,
+    "adverse_event_term_counts": ADVERSE_EVENT_TERM_COUNTS,
+    "subject_event_counts": SUBJECT_EVENT_COUNTS,
+    "future_dated_reports": FUTURE_DATED_REPORTS,
+    "cross_study_subjects": CROSS_STUDY_SUBJECTS,
+    "study_id_variants": STUDY_ID_VARIANTS,
+    "duplicate_report_groups": DUPLICATE_REPORT_GROUPS,
+    "pii_audit": PII_AUDIT,
+    "processed_revalidation": PROCESSED_REVALIDATION,
+    "invalid_value_profile": INVALID_VALUE_PROFILE,
+    "header_check": HEADER_CHECK,
+    "reupload_detection": REUPLOAD_DETECTION,
+}
