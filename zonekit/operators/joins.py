@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have to be broadcast by these helpers.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The bound is checked, not assumed: counting stops after ``max_rows + 1`` rows.
+    Beyond the bound the side is returned unmarked and the join shuffles (AQE
+    can still switch to a broadcast from the measured size).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -9,10 +9,16 @@ any source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonekit.plans import landed as L
 from zonekit.plans import reports as Q
 from zonekit.plans import uploads as U
+from zonekit.plans.adverse_events import FIELDS
+from zonekit.plans.ingest import Zones, load
+from zonekit.session import new_work_dir
+from zonekit.sources import zones as Z
+from zonekit.sources.csv_files import read_uploads_csv, write_uploads_as_csv
 from zonekit.sources.tables import read_table
 
 
@@ -195,3 +201,48 @@ def column_allow_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reupload_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.reupload_detection(_files(spark, tables_dir))
+
+
+# --- loads and file I/O ------------------------------------------------------
+
+
+def _zones_in(work: str) -> Zones:
+    return Zones(f"{work}/processed", f"{work}/quarantine")
+
+
+def batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed upload into fresh zones and return the per-upload run report.
+
+    Both zones are registered as catalog tables first, so each load refreshes
+    their partitions after writing.
+    """
+    work = new_work_dir(spark, "batch-ingest")
+    zones = _zones_in(work)
+    db = f"ae_{work.rsplit('-', 1)[-1][:12]}"
+    p, q = Z.register_zones(spark, zones.processed_path, zones.quarantine_path, db, f"{work}/catalog")
+    zones = Zones(zones.processed_path, zones.quarantine_path, p, q)
+    return load(
+        spark, _files(spark, tables_dir), _landed(spark, tables_dir), zones, run_log_path=f"{work}/runs"
+    )
+
+
+def first_landed_upload(files: DataFrame) -> int:
+    """The upload that landed first (ties by id): the default object to load."""
+    return files.orderBy("landed_at", "upload_id").select("upload_id").first()[0]
+
+
+def load_one_upload(spark: SparkSession, tables_dir: str, upload_id: int | None = None) -> DataFrame:
+    """Load one named upload (by default the first landed) into fresh zones."""
+    files = _files(spark, tables_dir)
+    uid = upload_id if upload_id is not None else first_landed_upload(files)
+    work = new_work_dir(spark, "load-one")
+    one = files.where(F.col("upload_id") == F.lit(uid))
+    rows = _landed(spark, tables_dir).where(F.col("upload_id") == F.lit(uid))
+    return load(spark, one, rows, _zones_in(work), run_log_path=f"{work}/runs")
+
+
+def landed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every non-empty upload as a CSV file, then read all files back by header."""
+    work = new_work_dir(spark, "csv-scan")
+    write_uploads_as_csv(_files(spark, tables_dir), _landed(spark, tables_dir), f"{work}/raw")
+    return read_uploads_csv(spark, f"{work}/raw", [*FIELDS, "patient_name"])

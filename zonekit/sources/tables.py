@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zonekit.sources.fs import is_dir
+
 _S = T.StringType()
 _TS = T.TimestampType()
 _L = T.LongType()
@@ -61,3 +63,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a stored table as a stream of appended files.
+
+    A table stored as a folder is streamed as that folder; a table stored as a
+    single file is streamed from its parent folder with a file-name filter, so
+    files added next to it under the same name pattern are picked up too.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
