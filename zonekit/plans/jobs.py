@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.plans import corrections as C
 from zonekit.plans import landed as L
+from zonekit.plans import operations as O
 from zonekit.plans import reports as Q
 from zonekit.plans import uploads as U
 from zonekit.plans.adverse_events import FIELDS
@@ -20,6 +22,7 @@ from zonekit.session import new_work_dir
 from zonekit.sources import zones as Z
 from zonekit.sources.csv_files import read_uploads_csv, write_uploads_as_csv
 from zonekit.sources.tables import read_table
+from zonekit.streaming.arrivals import hourly_arrivals
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +249,46 @@ def landed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "csv-scan")
     write_uploads_as_csv(_files(spark, tables_dir), _landed(spark, tables_dir), f"{work}/raw")
     return read_uploads_csv(spark, f"{work}/raw", [*FIELDS, "patient_name"])
+
+
+# --- corrections -------------------------------------------------------------
+
+
+def _fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "value_fixes")
+
+
+def fix_chain_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.fix_chain_closure(_fixes(spark, tables_dir))
+
+
+def reprocess_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.reprocess_quarantine(_quarantine(spark, tables_dir), _fixes(spark, tables_dir))
+
+
+def fix_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.fix_coverage(_quarantine(spark, tables_dir), _fixes(spark, tables_dir))
+
+
+# --- operations --------------------------------------------------------------
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "pipeline_events")
+
+
+def etl_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.etl_run_outcomes(_events(spark, tables_dir))
+
+
+def trigger_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.trigger_dispatch(_events(spark, tables_dir))
+
+
+def unloaded_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.unloaded_uploads(_files(spark, tables_dir), _events(spark, tables_dir))
+
+
+def hourly_object_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the streaming hourly arrivals."""
+    return hourly_arrivals(_events(spark, tables_dir))

@@ -304,6 +304,57 @@ REUPLOAD_DETECTION = (
     "WHERE copies_before > 0"
 )
 
+
+_RUNS = (
+    "ev AS (SELECT DISTINCT * FROM pipeline_events WHERE source = 'jobs' AND detail_type = 'Job State Change' "
+    "AND job_name = 'ae-validate-load'), "
+    "r AS (SELECT job_run_id, arg_min(object_key, (event_time, event_id)) AS k, min(event_time) AS s "
+    "FROM ev WHERE state = 'RUNNING' GROUP BY 1), "
+    "e AS (SELECT job_run_id, arg_max(state, (event_time, event_id)) AS st, max(event_time) AS en "
+    "FROM ev WHERE state IN ('SUCCEEDED', 'FAILED', 'TIMEOUT', 'STOPPED') GROUP BY 1), "
+    "ids AS (SELECT DISTINCT job_run_id FROM ev), "
+    "runs AS (SELECT ids.job_run_id, r.k AS object_key, r.s AS started_at, e.en AS ended_at, e.st AS final_state, "
+    "epoch(e.en) - epoch(r.s) AS duration_seconds FROM ids "
+    "LEFT JOIN r ON r.job_run_id IS NOT DISTINCT FROM ids.job_run_id "
+    "LEFT JOIN e ON e.job_run_id IS NOT DISTINCT FROM ids.job_run_id)"
+)
+
+ETL_RUN_OUTCOMES = f"WITH {_RUNS} SELECT * FROM runs"
+
+TRIGGER_DISPATCH = (
+    "WITH ev AS (SELECT DISTINCT * FROM pipeline_events), "
+    "cr AS (SELECT event_time, event_id, state FROM ev WHERE detail_type = 'Crawler State Change' "
+    "AND job_name = 'ae-processed-crawler'), "
+    "t AS (SELECT *, coalesce(source = 'storage' AND detail_type = 'Object Created' AND bucket = 'ae-landing-7f3c' "
+    "AND starts_with(object_key, 'raw/adverse_events/'), false) AS is_new, "
+    "coalesce(source = 'jobs' AND detail_type = 'Job State Change' AND job_name = 'ae-validate-load' "
+    "AND state = 'SUCCEEDED', false) AS is_done FROM ev) "
+    "SELECT t.event_id, t.event_time, CASE WHEN is_new THEN 'start_load' WHEN is_done THEN "
+    "CASE WHEN (SELECT c.state FROM cr c WHERE c.event_time <= t.event_time "
+    "ORDER BY c.event_time DESC, c.event_id DESC LIMIT 1) = 'Started' THEN 'skip_crawl' ELSE 'start_crawl' END "
+    "ELSE 'ignore' END AS action, CASE WHEN is_new THEN object_key END AS object_key FROM t"
+)
+
+UNLOADED_UPLOADS = (
+    f"WITH {_RUNS}, "
+    "u AS (SELECT upload_id, file_key, landed_at, lead(landed_at) OVER (PARTITION BY file_key "
+    "ORDER BY landed_at, upload_id) AS next_at FROM landed_files), "
+    "s AS (SELECT u.upload_id, runs.job_run_id, runs.started_at, runs.final_state FROM u JOIN runs "
+    "ON runs.object_key = u.file_key AND runs.started_at >= u.landed_at "
+    "AND (u.next_at IS NULL OR runs.started_at < u.next_at)), "
+    "g AS (SELECT upload_id, count(*)::BIGINT AS runs, count_if(final_state = 'SUCCEEDED') AS ok, "
+    "arg_max(final_state, (started_at, job_run_id)) AS last_state FROM s GROUP BY upload_id) "
+    "SELECT u.upload_id, u.file_key, u.landed_at, coalesce(g.runs, 0)::BIGINT AS runs, g.last_state "
+    "FROM u LEFT JOIN g USING (upload_id) WHERE coalesce(g.ok, 0) = 0"
+)
+
+HOURLY_OBJECT_ARRIVALS = (
+    "SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start, count(*)::BIGINT AS objects, "
+    "sum(coalesce(object_size, 0))::BIGINT AS bytes FROM (SELECT DISTINCT * FROM pipeline_events "
+    "WHERE source = 'storage' AND detail_type = 'Object Created' AND bucket = 'ae-landing-7f3c' "
+    "AND starts_with(object_key, 'raw/adverse_events/')) GROUP BY 1"
+)
+
 # Jobs with a reference statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
@@ -345,4 +396,11 @@ BY_JOB: dict[str, str] = {
     "invalid_value_profile": INVALID_VALUE_PROFILE,
     "header_check": HEADER_CHECK,
     "reupload_detection": REUPLOAD_DETECTION,
+    "etl_run_outcomes": ETL_RUN_OUTCOMES,
+    "trigger_dispatch": TRIGGER_DISPATCH,
+    "unloaded_uploads": UNLOADED_UPLOADS,
+    "hourly_object_arrivals": HOURLY_OBJECT_ARRIVALS,
+    "streaming_severity_counts": SEVERITY_COUNTS,
+    "streaming_error_summary": ERROR_SUMMARY,
+    "streaming_quality_ratio": QUALITY_RATIO,
 }

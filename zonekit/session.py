@@ -47,3 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/zonekit/{label}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point RDD/DataFrame checkpoints at the shared folder named by
+    ``spark.checkpoint.dir`` unless the context already has a checkpoint folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_dir(spark)
+    sc.setCheckpointDir(path)
+    return path
