@@ -1,0 +1,57 @@
+"""Heavy hitters in bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``k`` counters over its rows (vectorised per Arrow
+batch: count the batch, add to the counters, and when more than k remain
+subtract the (k+1)-th largest count and drop what is not positive). The
+per-task summaries are merged by summing counts per item in one small shuffle
+of at most k rows per task. Every estimate is a lower bound that is short of
+the true count by at most n / (k + 1), where n is the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SCHEMA = "item string, count long, rows long"
+
+
+def _summarise(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            rows += len(batch)
+            if values.empty:
+                continue
+            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
+        yield pd.DataFrame(
+            {
+                "item": list(counters.index) + [None],
+                "count": list(counters.values) + [0],
+                "rows": [0] * len(counters) + [rows],
+            }
+        )
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """Merged summary: ``item, count`` rows with lower-bound counts, plus one row
+    with a NULL item whose ``rows`` is the number of rows seen.
+
+    ``column`` must be a string column. The counts are within n / (k + 1) of the
+    true counts; any item above that share of rows is guaranteed to appear.
+    """
+    summaries = df.select(column).mapInPandas(_summarise(column, k), _SCHEMA)
+    return summaries.groupBy("item").agg(
+        F.sum("count").cast("long").alias("count"), F.sum("rows").cast("long").alias("rows")
+    )

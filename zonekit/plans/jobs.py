@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.plans import approx as A
+from zonekit.plans import catalog as K
 from zonekit.plans import corrections as C
 from zonekit.plans import landed as L
 from zonekit.plans import operations as O
@@ -292,3 +294,39 @@ def unloaded_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_object_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the streaming hourly arrivals."""
     return hourly_arrivals(_events(spark, tables_dir))
+
+
+# --- approximate reports and samples -----------------------------------------
+
+
+def approx_distinct_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_distinct_subjects(_processed(spark, tables_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_lag_quantiles(_processed(spark, tables_dir))
+
+
+def approx_top_adverse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.approx_top_adverse_events(_processed(spark, tables_dir))
+
+
+def sampled_quarantine_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.sampled_quarantine_review(_quarantine(spark, tables_dir), m=5)
+
+
+# --- catalog, exports and per-site reports -----------------------------------
+
+
+def saved_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.saved_report_views(spark, _processed(spark, tables_dir), _quarantine(spark, tables_dir))
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "export")
+    return K.report_export(spark, _processed(spark, tables_dir), f"{work}/severity_counts")
+
+
+def site_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "site-rejections")
+    return K.site_rejection_report(spark, _files(spark, tables_dir), _landed(spark, tables_dir), f"{work}/sites")

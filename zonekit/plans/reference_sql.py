@@ -355,6 +355,22 @@ HOURLY_OBJECT_ARRIVALS = (
     "AND starts_with(object_key, 'raw/adverse_events/')) GROUP BY 1"
 )
 
+SITE_REJECTION_REPORT = (
+    "WITH counts AS (SELECT upload_id, count(*) AS n FROM ae_landed GROUP BY 1), "
+    "loaded AS (SELECT f.upload_id, f.file_key FROM landed_files f JOIN counts c USING (upload_id) "
+    "WHERE c.n > 0 AND list_has_all(string_split(coalesce(f.header, ''), ','), "
+    "['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', 'report_date'])) "
+    "SELECT nullif(regexp_extract(l.file_key, '^raw/adverse_events/([^/]+)/', 1), '') AS site, l.file_key, "
+    f"a.upload_id, a.line_no, {VALIDATION_ERROR} AS validation_error "
+    f"FROM ae_landed a JOIN loaded l USING (upload_id) WHERE {VALIDATION_ERROR} IS NOT NULL"
+)
+
+REPORT_EXPORT = "SELECT study_id, severity, count(*)::BIGINT AS event_count FROM ae_processed GROUP BY ALL"
+
+APPROX_DISTINCT_SUBJECTS_EXACT = (
+    "SELECT study_id, count(DISTINCT subject_id)::DOUBLE AS subjects_estimate FROM ae_processed GROUP BY 1"
+)
+
 # Jobs with a reference statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
@@ -403,4 +419,6 @@ BY_JOB: dict[str, str] = {
     "streaming_severity_counts": SEVERITY_COUNTS,
     "streaming_error_summary": ERROR_SUMMARY,
     "streaming_quality_ratio": QUALITY_RATIO,
+    "site_rejection_report": SITE_REJECTION_REPORT,
+    "report_export": REPORT_EXPORT,
 }

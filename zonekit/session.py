@@ -46,6 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
+    ensure_checkpoint_dir(spark)
     return f"{shared_dir(spark)}/zonekit/{label}-{uuid.uuid4().hex}"
 
 
