@@ -22,12 +22,32 @@ ERROR_SEPARATOR = ", "
 
 @dataclass(frozen=True)
 class Rule:
-    """One check: ``fails`` is true (never NULL) when the row breaks it."""
+    """One check: ``fails`` is true (never NULL) when the row breaks it.
+
+    ``derived`` lists helper columns (name, expression) the condition reads, such
+    as a parsed date. :func:`validate` computes each helper once per row, in a
+    projection before the checks, instead of once per rule that reads it.
+    """
 
     name: str
     column: str
     fails: Column
     message: Column
+    derived: tuple[tuple[str, Column], ...] = ()
+
+
+def _date_of(column: str) -> tuple[str, Column]:
+    return (f"__date_{column}", parse_iso_date(F.col(column)))
+
+
+def _with_derived(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, list[str]]:
+    helpers: dict[str, Column] = {}
+    for r in rules:
+        for name, expr in r.derived:
+            helpers.setdefault(name, expr)
+    if not helpers:
+        return df, []
+    return df.withColumns(helpers), list(helpers)
 
 
 def _quoted(c: Column) -> Column:
@@ -57,8 +77,9 @@ def one_of(column: str, values: Sequence[str]) -> Rule:
 def iso_date(column: str) -> Rule:
     """Fails when a present value is not a real date written as YYYY-MM-DD."""
     c = F.col(column)
-    fails = is_present(c) & parse_iso_date(c).isNull()
-    return Rule("iso_date", column, fails, F.concat(F.lit(f"Invalid {column} format: "), _quoted(c)))
+    name, expr = _date_of(column)
+    fails = is_present(c) & F.col(name).isNull()
+    return Rule("iso_date", column, fails, F.concat(F.lit(f"Invalid {column} format: "), _quoted(c)), ((name, expr),))
 
 
 def not_before(later: str, earlier: str) -> Rule:
@@ -68,9 +89,10 @@ def not_before(later: str, earlier: str) -> Rule:
     are not judged here (the date rules report them).
     """
     lo, hi = F.col(earlier), F.col(later)
-    fails = F.coalesce(parse_iso_date(hi) < parse_iso_date(lo), F.lit(False))
+    lo_d, hi_d = _date_of(earlier), _date_of(later)
+    fails = F.coalesce(F.col(hi_d[0]) < F.col(lo_d[0]), F.lit(False))
     message = F.concat(F.lit(f"{later} "), _quoted(hi), F.lit(f" is before {earlier} "), _quoted(lo))
-    return Rule("date_order", later, fails, message)
+    return Rule("date_order", later, fails, message, (lo_d, hi_d))
 
 
 def error_text(rules: Sequence[Rule]) -> Column:
@@ -79,9 +101,15 @@ def error_text(rules: Sequence[Rule]) -> Column:
     return F.nullif(F.concat_ws(ERROR_SEPARATOR, *parts), F.lit(""))
 
 
+def with_rule_inputs(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, list[str]]:
+    """``df`` with the helper columns the rules read, and their names (to drop later)."""
+    return _with_derived(df, rules)
+
+
 def validate(df: DataFrame, rules: Sequence[Rule], output: str = "validation_error") -> DataFrame:
     """Add ``output``: the joined failure messages, NULL when the row passes."""
-    return df.withColumn(output, error_text(rules))
+    prepared, helpers = _with_derived(df, rules)
+    return prepared.withColumn(output, error_text(rules)).drop(*helpers)
 
 
 def split(df: DataFrame, rules: Sequence[Rule], output: str = "validation_error") -> tuple[DataFrame, DataFrame]:
@@ -109,7 +137,8 @@ def failure_rows(df: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> D
 
     A narrow operator (explode of a short array), so it needs no shuffle.
     """
-    return df.select(*keep, F.explode(failures(rules)).alias("_f")).select(
+    prepared, _ = _with_derived(df, rules)
+    return prepared.select(*keep, F.explode(failures(rules)).alias("_f")).select(
         *keep, "_f.rule", "_f.column_name", "_f.message"
     )
 
@@ -122,7 +151,8 @@ def failure_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     Only (group, rule) pairs with at least one failure are returned.
     """
     aggs = [F.count_if(r.fails).alias(f"_n{i}") for i, r in enumerate(rules)]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    prepared, _ = _with_derived(df, rules)
+    grouped = prepared.groupBy(*by).agg(*aggs) if by else prepared.agg(*aggs)
     entries = F.array(
         *[
             F.struct(

@@ -89,7 +89,9 @@ def release_quarantine(
     stored = Z.read_quarantine(spark, quarantine_path)
     extra = [c for c in stored.columns if c not in (*FIELDS, "validation_error", TS)]
     corrected = apply_fixes(stored, fix_chain_closure(fixes), keep_original=True)
-    decided = corrected.withColumn("_released", R.error_text(adverse_event_rules()).isNull())
+    decided = R.validate(corrected, adverse_event_rules(), "_error").withColumn(
+        "_released", F.col("_error").isNull()
+    ).drop("_error")
     decided.write.mode("errorifexists").parquet(staging_path)
     snapshot = spark.read.parquet(staging_path).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -63,9 +63,10 @@ def severity_value_check(landed: DataFrame) -> DataFrame:
 
 def date_format_check(landed: DataFrame) -> DataFrame:
     """One row per landed row and date field whose present value is not a real ISO date."""
+    rules = [R.iso_date(f) for f in ("onset_date", "report_date")]
+    prepared, _ = R.with_rule_inputs(landed, rules)
     entries = []
-    for field in ("onset_date", "report_date"):
-        rule = R.iso_date(field)
+    for field, rule in zip(("onset_date", "report_date"), rules):
         entries.append(
             F.when(
                 rule.fails,
@@ -73,38 +74,41 @@ def date_format_check(landed: DataFrame) -> DataFrame:
             )
         )
     arr = F.filter(F.array(*entries), lambda x: x.isNotNull())
-    return landed.select(*KEY, F.inline(arr))
+    return prepared.select(*KEY, F.inline(arr))
 
 
 def date_order_check(landed: DataFrame) -> DataFrame:
     """Landed rows whose valid report date precedes the valid onset date."""
     rule = R.not_before("report_date", "onset_date")
+    prepared, _ = R.with_rule_inputs(landed, [rule])
     days = F.datediff(parse_iso_date(F.col("onset_date")), parse_iso_date(F.col("report_date")))
-    return landed.where(rule.fails).select(
+    return prepared.where(rule.fails).select(
         *KEY, "onset_date", "report_date", days.cast("int").alias("days_before"), rule.message.alias("message")
     )
 
 
 def run_counts(landed: DataFrame) -> DataFrame:
     """Total, valid and invalid counts of the batch in one aggregate."""
-    err = R.error_text(adverse_event_rules())
-    return landed.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(err.isNull()).alias("valid_records"),
-        F.count_if(err.isNotNull()).alias("invalid_records"),
+    rules = adverse_event_rules()
+    prepared, _ = R.with_rule_inputs(landed, rules)
+    counts = prepared.agg(
+        F.count(F.lit(1)).alias("total_records"), F.count_if(R.error_text(rules).isNull()).alias("valid_records")
+    )
+    return counts.select(
+        "total_records", "valid_records", (F.col("total_records") - F.col("valid_records")).alias("invalid_records")
     )
 
 
 def quality_by_study(landed: DataFrame) -> DataFrame:
     """Valid and invalid counts and valid share per raw study code (NULL is a group)."""
-    err = R.error_text(adverse_event_rules())
-    counts = landed.groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(err.isNull()).alias("valid_records"),
-        F.count_if(err.isNotNull()).alias("invalid_records"),
+    rules = adverse_event_rules()
+    prepared, _ = R.with_rule_inputs(landed, rules)
+    counts = prepared.groupBy("study_id").agg(
+        F.count(F.lit(1)).alias("total_records"), F.count_if(R.error_text(rules).isNull()).alias("valid_records")
     )
     return counts.select(
-        "study_id", "total_records", "valid_records", "invalid_records",
+        "study_id", "total_records", "valid_records",
+        (F.col("total_records") - F.col("valid_records")).alias("invalid_records"),
         percent_half_up(F.col("valid_records"), F.col("total_records")).alias("valid_pct"),
     )
 

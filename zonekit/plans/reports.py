@@ -301,7 +301,8 @@ def invalid_value_profile(quarantine: DataFrame, fixes: DataFrame) -> DataFrame:
         F.when(r.fails, F.struct(F.lit(r.column).alias("column_name"), F.col(r.column).alias("bad_value")))
         for r in rules
     ]
-    values = quarantine.select(F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
+    prepared, _ = R.with_rule_inputs(quarantine, rules)
+    values = prepared.select(F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
     counts = values.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("record_count"))
     listed = fixes.select("column_name", "bad_value").distinct().withColumn("has_fix", F.lit(True))
     return counts.join(listed, ["column_name", "bad_value"], "left").select(
