@@ -15,6 +15,7 @@ from zonekit.plans import approx as A
 from zonekit.plans import catalog as K
 from zonekit.plans import corrections as C
 from zonekit.plans import landed as L
+from zonekit.plans import models as M
 from zonekit.plans import operations as O
 from zonekit.plans import reports as Q
 from zonekit.plans import uploads as U
@@ -330,3 +331,16 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "site-rejections")
     return K.site_rejection_report(spark, _files(spark, tables_dir), _landed(spark, tables_dir), f"{work}/sites")
+
+
+# --- learned checks ----------------------------------------------------------
+
+
+def severity_from_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit severity-from-text on the processed zone and flag landed rows."""
+    return M.severity_from_text(_processed(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def fix_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggest corrections for quarantined bad values that have no listed fix."""
+    return M.fix_suggestions(_quarantine(spark, tables_dir), _fixes(spark, tables_dir), _processed(spark, tables_dir))
