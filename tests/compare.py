@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference rows."""
+"""Row comparison between Spark results and expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the statement's rows."""
+"""Each job with a DuckDB statement returns the statement's rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import pytest
 from tests.compare import assert_ordered, assert_same_rows, rows_of
 from tests.conftest import duck
 from zonekit.plans import jobs
-from zonekit.plans.reference_sql import BY_JOB
+from zonekit.plans.duckdb_sql import BY_JOB
+from zonekit.streaming import jobs as streaming_jobs
 
 # Jobs whose output is ordered: (column index, descending).
 ORDERED = {
@@ -25,9 +26,10 @@ ORDERED = {
 
 @pytest.mark.parametrize("name", sorted(BY_JOB))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_job_matches_reference(spark, request, folder, name):
+def test_job_matches_duckdb(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, tables)
+    job = getattr(jobs, name, None) or getattr(streaming_jobs, name)
+    df = job(spark, tables)
     actual = rows_of(df)
     expected = duck(tables).execute(BY_JOB[name]).fetchall()
     assert_same_rows(actual, expected)

@@ -1,4 +1,4 @@
-"""Reference SQL for the reports and checks, in DuckDB's dialect.
+"""The reports and checks stated as DuckDB SQL.
 
 Each constant states what one job returns, written independently of the Spark
 plan, over views named after the stored tables (``ae_landed``, ``ae_processed``,
@@ -371,7 +371,7 @@ APPROX_DISTINCT_SUBJECTS_EXACT = (
     "SELECT study_id, count(DISTINCT subject_id)::DOUBLE AS subjects_estimate FROM ae_processed GROUP BY 1"
 )
 
-# Jobs with a reference statement, keyed by job name.
+# Jobs with a DuckDB statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
     "valid_records": VALID_RECORDS,

@@ -344,3 +344,10 @@ def severity_from_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fix_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggest corrections for quarantined bad values that have no listed fix."""
     return M.fix_suggestions(_quarantine(spark, tables_dir), _fixes(spark, tables_dir), _processed(spark, tables_dir))
+
+
+def study_records(spark: SparkSession, tables_dir: str, study: str = "KVB-0417") -> DataFrame:
+    """All processed rows of one study. Over a partitioned zone folder the same
+    report reads only that study's partition; over a single stored file the
+    equality filter is pushed into the Parquet scan."""
+    return Q.study_records(_processed(spark, tables_dir), study)
