@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonekit.functions.numbers import percent_half_up
 from zonekit.operators import rules as R
 from zonekit.plans import reports as Q
 from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
@@ -122,3 +123,34 @@ def schema_evolution(
     return cols.dropDuplicates(["col_name"]).select(
         F.col("col_name").alias("column_name"), F.col("data_type").alias("data_type")
     )
+
+
+def site_quality(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per sending site, over the rows of its loaded uploads: uploads, total,
+    valid and invalid rows and the valid share (half up, two decimals).
+
+    Rows are counted per upload first (a partial aggregate over the landed
+    rows); only those per-upload counts meet the upload list and are summed
+    per site.
+    """
+    status = upload_status(files, landed).where(F.col("status") == "loaded").select("upload_id")
+    rules = adverse_event_rules()
+    prepared, _ = R.with_rule_inputs(landed, rules)
+    per_upload = prepared.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(R.error_text(rules).isNull()).alias("_v")
+    )
+    sites = files.select("upload_id", site_of(F.col("file_key")).alias("site"))
+    joined = per_upload.join(status, "upload_id", "left_semi").join(sites, "upload_id")
+    counts = joined.groupBy("site").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.sum("_n").cast("long").alias("total_records"),
+        F.sum("_v").cast("long").alias("valid_records"),
+    )
+    return counts.select(
+        "site",
+        "uploads",
+        "total_records",
+        "valid_records",
+        (F.col("total_records") - F.col("valid_records")).alias("invalid_records"),
+        percent_half_up(F.col("valid_records"), F.col("total_records")).alias("valid_pct"),
+    )

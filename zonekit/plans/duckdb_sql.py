@@ -371,6 +371,34 @@ APPROX_DISTINCT_SUBJECTS_EXACT = (
     "SELECT study_id, count(DISTINCT subject_id)::DOUBLE AS subjects_estimate FROM ae_processed GROUP BY 1"
 )
 
+SITE_QUALITY = (
+    "WITH counts AS (SELECT upload_id, count(*) AS n FROM ae_landed GROUP BY 1), "
+    "loaded AS (SELECT f.upload_id, nullif(regexp_extract(f.file_key, '^raw/adverse_events/([^/]+)/', 1), '') "
+    "AS site FROM landed_files f JOIN counts c USING (upload_id) "
+    "WHERE c.n > 0 AND list_has_all(string_split(coalesce(f.header, ''), ','), "
+    "['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', 'report_date'])), "
+    "per AS (SELECT upload_id, count(*) AS n, "
+    f"count_if({VALIDATION_ERROR} IS NULL) AS v FROM ae_landed GROUP BY 1) "
+    "SELECT site, count(*)::BIGINT AS uploads, sum(n)::BIGINT AS total_records, sum(v)::BIGINT AS valid_records, "
+    "(sum(n) - sum(v))::BIGINT AS invalid_records, "
+    "((20000 * sum(v) + sum(n)) // (2 * sum(n))) / 100.0 AS valid_pct "
+    "FROM per JOIN loaded USING (upload_id) GROUP BY site"
+)
+
+
+def _backlog() -> str:
+    parts = [
+        f"SELECT {rule} AS rule, {col} AS column_name, ingestion_timestamp FROM ae_quarantine WHERE {cond}"
+        for rule, col, cond in _RULE_FLAGS
+    ]
+    return (
+        "SELECT rule, column_name, count(*)::BIGINT AS record_count, min(ingestion_timestamp) AS oldest_ingestion, "
+        f"max(ingestion_timestamp) AS newest_ingestion FROM ({' UNION ALL '.join(parts)}) GROUP BY 1, 2"
+    )
+
+
+QUARANTINE_BACKLOG = _backlog()
+
 # Jobs with a DuckDB statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
@@ -421,4 +449,6 @@ BY_JOB: dict[str, str] = {
     "streaming_quality_ratio": QUALITY_RATIO,
     "site_rejection_report": SITE_REJECTION_REPORT,
     "report_export": REPORT_EXPORT,
+    "site_quality": SITE_QUALITY,
+    "quarantine_backlog": QUARANTINE_BACKLOG,
 }

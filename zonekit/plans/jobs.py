@@ -351,3 +351,11 @@ def study_records(spark: SparkSession, tables_dir: str, study: str = "KVB-0417")
     report reads only that study's partition; over a single stored file the
     equality filter is pushed into the Parquet scan."""
     return Q.study_records(_processed(spark, tables_dir), study)
+
+
+def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.site_quality(_files(spark, tables_dir), _landed(spark, tables_dir))
+
+
+def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.quarantine_backlog(_quarantine(spark, tables_dir))

@@ -308,3 +308,15 @@ def invalid_value_profile(quarantine: DataFrame, fixes: DataFrame) -> DataFrame:
     return counts.join(listed, ["column_name", "bad_value"], "left").select(
         "column_name", "bad_value", "record_count", F.coalesce(F.col("has_fix"), F.lit(False)).alias("has_fix")
     )
+
+
+def quarantine_backlog(quarantine: DataFrame) -> DataFrame:
+    """Per rule and column, by today's rules: quarantined rows that fail it and
+    the oldest and newest load they came from, to see how long each kind of
+    defect has been waiting for a fix."""
+    rows = R.failure_rows(quarantine, adverse_event_rules(), keep=[TS])
+    return rows.groupBy("rule", "column_name").agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.min(TS).alias("oldest_ingestion"),
+        F.max(TS).alias("newest_ingestion"),
+    )
