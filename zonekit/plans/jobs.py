@@ -250,8 +250,10 @@ def load_one_upload(spark: SparkSession, tables_dir: str, upload_id: int | None
 def landed_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every non-empty upload as a CSV file, then read all files back by header."""
     work = new_work_dir(spark, "csv-scan")
-    write_uploads_as_csv(_files(spark, tables_dir), _landed(spark, tables_dir), f"{work}/raw")
-    return read_uploads_csv(spark, f"{work}/raw", [*FIELDS, "patient_name"])
+    files = _files(spark, tables_dir)
+    write_uploads_as_csv(files, _landed(spark, tables_dir), f"{work}/raw")
+    width = files.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    return read_uploads_csv(spark, f"{work}/raw", [*FIELDS, "patient_name"], width=max(width, 1))
 
 
 # --- corrections -------------------------------------------------------------
