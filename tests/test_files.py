@@ -139,3 +139,32 @@ def test_schema_evolution_only_adds(spark, small_dir):
     stored = Z.read_zone(spark, f"{work}/p", Z.processed_schema(), partitioned=True, merge_schema=True)
     assert stored.columns[-1] == "study_id"
     assert stored.where(F.col("patient_name") == "Jane Roe").count() == 1
+
+
+def test_ingest_csv_from_raw_files(spark):
+    # made-up raw uploads: two header orders, a missing column, a header-only and a zero-byte file
+    raw = fresh()
+    files = {
+        "a.csv": f"{HEADER}\nSUB-00001,S1,Cough,MILD,2025-01-01,2025-01-02\n,S1,Rash,MILD,2025-01-01,2025-01-02\n",
+        "b.csv": 'severity,subject_id,study_id,adverse_event,onset_date,report_date,patient_name\n'
+                 'SEVERE,SUB-00002,S2,"Nausea, severe",2025-02-01,2025-02-03,Jane Roe\n',
+        "c.csv": "subject_id,study_id,adverse_event,onset_date,report_date\nSUB-00003,S3,Cough,2025-01-01,2025-01-02\n",
+        "d.csv": f"{HEADER}\n",
+        "e.csv": "",
+    }
+    for name, text in files.items():
+        with open(os.path.join(raw, name), "w") as fh:
+            fh.write(text)
+    work = fresh()
+    zones = Zones(f"{work}/p", f"{work}/q")
+    from zonekit.plans.ingest import ingest_csv
+
+    report = {os.path.basename(r["file_path"]): r for r in ingest_csv(spark, raw, zones, at=T).collect()}
+    assert report["a.csv"]["status"] == "loaded" and report["a.csv"]["valid_records"] == 1
+    assert report["b.csv"]["valid_records"] == 1
+    assert report["c.csv"]["status"] == "failed"
+    assert report["d.csv"]["status"] == "empty" and report["e.csv"]["status"] == "empty"
+    p = {r["study_id"]: r for r in Z.read_processed(spark, zones.processed_path).collect()}
+    assert p["S2"]["adverse_event"] == "Nausea, severe" and p["S2"]["severity"] == "SEVERE"
+    assert p["S2"]["patient_name"] is None and set(p) == {"S1", "S2"}
+    assert Z.read_quarantine(spark, zones.quarantine_path).count() == 1
