@@ -4,8 +4,9 @@ A fix maps (column, bad value) to a good value, and a good value can itself be
 the bad value of another fix. Following chains one hop per join would take as
 many rounds as the longest chain; pointer doubling halves the remaining length
 every round, so ``ceil(log2(n)) + 1`` joins resolve every chain of a table with
-n fixes. A chain still open after that must loop back on itself (any chain that
-ends has at most n hops), and its final value is NULL.
+n fixes, and the rounds stop as soon as no chain is still open. A chain still
+open after all rounds must loop back on itself (any chain that ends has at most
+n hops), and its final value is NULL.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ def resolve_chains(fixes: DataFrame) -> DataFrame:
     edges = fixes.select("column_name", "bad_value", "good_value").dropDuplicates(["column_name", "bad_value"])
     n = edges.count()
     rounds = max(1, math.ceil(math.log2(max(n, 1))) + 1)
-    # State per fix: where its chain has got to (target), hops taken, and whether
-    # the target is terminal (no fix applies to it).
+    # State per fix: where its chain has got to (target) and the hops taken.
     state = edges.select(
         "column_name",
         "bad_value",
         F.col("good_value").alias("target"),
         F.lit(1).alias("steps"),
     )
+    keys = edges.select(F.col("column_name").alias("_col"), F.col("bad_value").alias("_open"))
     for _ in range(rounds):
         nxt = state.select(
             F.col("column_name").alias("_col"),
@@ -59,14 +60,13 @@ def resolve_chains(fixes: DataFrame) -> DataFrame:
             (state["steps"] + F.coalesce(nxt["_hops"], F.lit(0))).alias("steps"),
         )
         state = state.checkpoint(eager=True)
+        # Stop early once no chain has a fix left to apply.
+        still_open = (state["column_name"] == keys["_col"]) & (state["target"] == keys["_open"])
+        if state.join(keys, still_open, "left_semi").isEmpty():
+            break
     # A target that still has a fix after all rounds is on a loop.
-    pending = edges.select(F.col("column_name").alias("_col"), F.col("bad_value").alias("_open"))
-    final = state.join(
-        pending,
-        (state["column_name"] == pending["_col"]) & (state["target"] == pending["_open"]),
-        "left",
-    )
-    looped = pending["_open"].isNotNull()
+    final = state.join(keys, (state["column_name"] == keys["_col"]) & (state["target"] == keys["_open"]), "left")
+    looped = keys["_open"].isNotNull()
     return final.select(
         state["column_name"],
         state["bad_value"],

@@ -39,14 +39,14 @@ class SeverityModel:
     majority_rate: float
 
 
-def _severity_pipeline(features: int = 1 << 16) -> Pipeline:
+def _severity_pipeline(features: int = 1 << 15) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="severity", outputCol="label", handleInvalid="skip"),
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(family="multinomial", maxIter=50, regParam=0.001, elasticNetParam=0.0),
+            LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, elasticNetParam=0.0, tol=1e-4),
         ]
     )
 
@@ -142,23 +142,33 @@ def _date_key(c: Column) -> Column:
     return F.when(ymd != "", ymd_iso).when(mdy != "", mdy_iso).when(compact != "", compact_iso).otherwise(v)
 
 
-# Normalisers: name -> expression giving a matching key for a value.
-def _normalisers(c: Column) -> dict[str, Column]:
+DATE_COLUMNS = ("onset_date", "report_date")
+
+
+# Normalisers: name -> expression giving a matching key for a value. Date
+# columns get the date rewrites, the other columns the case and space ones.
+def _normalisers(c: Column, dates: bool) -> dict[str, Column]:
+    digits = F.upper(F.translate(strip_space(c), _FULL_WIDTH_DIGITS, _ASCII_DIGITS))
+    if dates:
+        return {"ascii_digits": digits, "date_spelling": _date_key(c)}
     upper = F.upper(strip_space(c))
     return {
         "exact_trimmed": strip_space(c),
         "case_and_space": upper,
         "case_space_separator": F.regexp_replace(upper, r"[\s\-]+", "_"),
-        "ascii_digits": F.upper(F.translate(strip_space(c), _FULL_WIDTH_DIGITS, _ASCII_DIGITS)),
-        "date_spelling": _date_key(c),
+        "ascii_digits": digits,
     }
 
 
 def _keyed(values: DataFrame, value_col: str) -> DataFrame:
     """values (column_name, <value_col>, ...) -> one row per normaliser with its key."""
-    norms = _normalisers(F.col(value_col))
-    entries = F.array(*[F.struct(F.lit(n).alias("method"), k.alias("key")) for n, k in norms.items()])
-    return values.select("*", F.inline(entries))
+
+    def entries(dates: bool) -> Column:
+        norms = _normalisers(F.col(value_col), dates)
+        return F.array(*[F.struct(F.lit(n).alias("method"), k.alias("key")) for n, k in norms.items()])
+
+    is_date = F.col("column_name").isin(list(DATE_COLUMNS))
+    return values.select("*", F.inline(F.when(is_date, entries(True)).otherwise(entries(False))))
 
 
 def valid_value_index(processed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -188,10 +198,12 @@ def _suggest(bad: DataFrame, index: DataFrame) -> DataFrame:
     ).where(F.col("suggested_value").isNotNull() & (F.col("suggested_value") != F.col("bad_value")))
 
 
-def method_accuracy(fixes: DataFrame, processed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def method_accuracy(
+    fixes: DataFrame, processed: DataFrame, columns: Sequence[str], index: DataFrame | None = None
+) -> DataFrame:
     """How often each method reproduces the final value of a listed fix, per column."""
     closure = fix_chain_closure(fixes).where(F.col("final_value").isNotNull())
-    index = valid_value_index(processed, columns)
+    index = index if index is not None else valid_value_index(processed, columns)
     cands = _suggest(closure.select("column_name", "bad_value", "final_value"), index)
     listed = closure.groupBy("column_name").agg(F.count(F.lit(1)).alias("_listed"))
     hits = cands.join(closure.select("column_name", "bad_value", "final_value"), ["column_name", "bad_value"])
@@ -220,8 +232,8 @@ def fix_suggestions(quarantine: DataFrame, fixes: DataFrame, processed: DataFram
     counts = bad.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("record_count"))
     listed = fixes.select("column_name", "bad_value").distinct()
     unfixed = counts.join(listed, ["column_name", "bad_value"], "left_anti")
-    index = valid_value_index(processed, columns)
-    accuracy = method_accuracy(fixes, processed, columns)
+    index = valid_value_index(processed, columns).persist()
+    accuracy = method_accuracy(fixes, processed, columns, index)
     cands = _suggest(unfixed.select("column_name", "bad_value"), index).join(
         accuracy, ["column_name", "method"], "left"
     )
