@@ -13,6 +13,7 @@ from zonekit.functions.dates import parse_iso_date
 from zonekit.functions.text import normalised_term
 from zonekit.operators.heavy_hitters import frequent_items
 from zonekit.operators.sampling import sample_per_group
+from zonekit.session import ensure_checkpoint_dir
 
 
 def approx_distinct_subjects(processed: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -52,7 +53,10 @@ def approx_top_adverse_events(
     includes every term above 0.5% of rows and excludes every term below 0.25%.
     """
     terms = processed.select(normalised_term(F.col("adverse_event")).alias("term"))
-    summary = frequent_items(terms, "term", k=counters).persist()
+    # The merged summary is small (at most ``counters`` rows per task); it is
+    # written to the checkpoint folder once and read by both steps below.
+    ensure_checkpoint_dir(processed.sparkSession)
+    summary = frequent_items(terms, "term", k=counters).checkpoint(eager=True)
     seen = summary.where(F.col("item").isNull()).select("rows").first()
     rows = seen["rows"] if seen is not None else 0
     return summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(rows * report_share))).select(

@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from zonekit.functions.text import normalised_term, strip_space
 from zonekit.operators import rules as R
 from zonekit.plans.adverse_events import SEVERITIES, format_rules
 from zonekit.plans.corrections import fix_chain_closure
+from zonekit.session import ensure_checkpoint_dir
 
 # ---------------------------------------------------------------------------
 # Severity from event text
@@ -39,37 +41,58 @@ class SeverityModel:
     majority_rate: float
 
 
-def _severity_pipeline(features: int = 1 << 15) -> Pipeline:
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="severity", outputCol="label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, elasticNetParam=0.0, tol=1e-4),
-        ]
-    )
+def _featurizer(features: int) -> list:
+    return [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
+    ]
 
 
 def _texts(df: DataFrame) -> DataFrame:
     return df.withColumn("text", F.coalesce(normalised_term(F.col("adverse_event")), F.lit("")))
 
 
-def fit_severity_model(processed: DataFrame, holdout: float = 0.2, seed: int = 7) -> SeverityModel:
-    """Fit on processed rows with an allowed severity; score on a held-out split."""
-    rows = _texts(processed.where(F.col("severity").isin(list(SEVERITIES)))).select("text", "severity")
-    train, test = rows.randomSplit([1 - holdout, holdout], seed=seed)
-    model = _severity_pipeline().fit(train)
-    labels = model.stages[0].labels
-    scored = model.transform(test).select("severity", "prediction")
-    to_name = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(to_name == F.col("severity")).alias("hits"),
-    ).first()
-    majority = test.groupBy("severity").count().agg(F.max("count")).first()[0] or 0
-    n = stats["n"] or 0
-    return SeverityModel(model, (stats["hits"] / n) if n else 0.0, (majority / n) if n else 0.0)
+def _label(severity: Column) -> Column:
+    """Class index of a severity in the fixed order of the allowed values."""
+    return (F.array_position(F.array(*[F.lit(x) for x in SEVERITIES]), severity) - 1).cast("double")
+
+
+def fit_severity_model(
+    processed: DataFrame, holdout: float = 0.2, seed: int = 7, features: int = 1 << 14
+) -> SeverityModel:
+    """Fit on processed rows with an allowed severity; score on a held-out split.
+
+    Rows draw a seeded uniform number to pick their side. The text and label
+    projection is cached while the IDF pass, the regression and the evaluation
+    read it, and the featurised training rows are cached while the regression
+    iterates over them.
+    """
+    rows = (
+        _texts(processed.where(F.col("severity").isin(list(SEVERITIES))))
+        .select("text", _label(F.col("severity")).alias("label"), F.rand(seed).alias("_u"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        train, test = rows.where(F.col("_u") >= F.lit(holdout)), rows.where(F.col("_u") < F.lit(holdout))
+        featurize = _featurizer(features)
+        tf_train = PipelineModel(stages=featurize).transform(train)
+        idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(tf_train)
+        fitted = idf.transform(tf_train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, tol=1e-4).fit(fitted)
+        finally:
+            fitted.unpersist()
+        model = PipelineModel(stages=[*featurize, idf, lr])
+        per_class = model.transform(test).groupBy("label").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("hits")
+        )
+        scored = per_class.agg(
+            F.sum("n").alias("n"), F.sum("hits").alias("hits"), F.max("n").alias("majority")
+        ).first()
+    finally:
+        rows.unpersist()
+    n = scored["n"] or 0
+    return SeverityModel(model, (scored["hits"] / n) if n else 0.0, (scored["majority"] / n) if n else 0.0)
 
 
 def flag_severities(model: SeverityModel, landed: DataFrame, threshold: float = 0.05) -> DataFrame:
@@ -78,16 +101,14 @@ def flag_severities(model: SeverityModel, landed: DataFrame, threshold: float =
     probability is below ``threshold`` and the model beat the majority class on
     held-out rows; a model that does not (``model_informative`` false) flags nothing.
     """
-    pipeline = model.pipeline
-    labels = pipeline.stages[0].labels
     informative = model.holdout_accuracy > model.majority_rate
     rows = _texts(landed.where(F.col("severity").isin(list(SEVERITIES))))
-    # Score without the label indexer, which would drop rows of unseen labels.
-    features = PipelineModel(stages=pipeline.stages[1:]).transform(rows)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels).transform(features)
+    scored = model.pipeline.transform(rows)
+    named = IndexToString(
+        inputCol="prediction", outputCol="predicted_severity", labels=list(SEVERITIES)
+    ).transform(scored)
     probs = vector_to_array(F.col("probability"))
-    index = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("severity")).cast("int")
-    stated = F.when(index > 0, F.element_at(probs, index)).otherwise(F.lit(0.0))
+    stated = F.element_at(probs, (_label(F.col("severity")) + 1).cast("int"))
     return named.select(
         "upload_id",
         "line_no",
@@ -232,7 +253,10 @@ def fix_suggestions(quarantine: DataFrame, fixes: DataFrame, processed: DataFram
     counts = bad.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("record_count"))
     listed = fixes.select("column_name", "bad_value").distinct()
     unfixed = counts.join(listed, ["column_name", "bad_value"], "left_anti")
-    index = valid_value_index(processed, columns).persist()
+    # Used twice (scoring the methods and suggesting), so written once to the
+    # checkpoint folder rather than computed twice.
+    ensure_checkpoint_dir(processed.sparkSession)
+    index = valid_value_index(processed, columns).checkpoint(eager=True)
     accuracy = method_accuracy(fixes, processed, columns, index)
     cands = _suggest(unfixed.select("column_name", "bad_value"), index).join(
         accuracy, ["column_name", "method"], "left"
