@@ -399,6 +399,87 @@ def _backlog() -> str:
 
 QUARANTINE_BACKLOG = _backlog()
 
+
+_REQUIRED_LIST = "['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', 'report_date']"
+
+
+def _load_report(where: str = "") -> str:
+    return (
+        f"WITH c AS (SELECT upload_id, count(*) AS n, count_if({VALIDATION_ERROR} IS NULL) AS v "
+        "FROM ae_landed GROUP BY 1), "
+        "s AS (SELECT f.upload_id, coalesce(c.n, 0) AS n, c.v, "
+        "CASE WHEN coalesce(c.n, 0) = 0 THEN 'empty' "
+        f"WHEN NOT list_has_all(string_split(coalesce(f.header, ''), ','), {_REQUIRED_LIST}) THEN 'failed' "
+        f"ELSE 'loaded' END AS status FROM landed_files f LEFT JOIN c USING (upload_id) {where}) "
+        "SELECT upload_id, status, n::BIGINT AS total_records, "
+        "(CASE status WHEN 'loaded' THEN v WHEN 'empty' THEN 0 END)::BIGINT AS valid_records, "
+        "(CASE status WHEN 'loaded' THEN n - v WHEN 'empty' THEN 0 END)::BIGINT AS invalid_records FROM s"
+    )
+
+
+BATCH_INGEST = _load_report()
+
+LOAD_ONE_UPLOAD = _load_report(
+    "WHERE f.upload_id = (SELECT upload_id FROM landed_files ORDER BY landed_at, upload_id LIMIT 1)"
+)
+
+LANDED_CSV_SCAN = (
+    "SELECT upload_id, line_no, "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in [*_FIELDS, "patient_name"])
+    + " FROM ae_landed WHERE upload_id IN (SELECT upload_id FROM landed_files WHERE header IS NOT NULL)"
+)
+
+COLUMN_ALLOW_LIST = (
+    "WITH d AS (SELECT upload_id, list_filter(string_split(header, ','), "
+    f"lambda x: NOT list_contains({_REQUIRED_LIST}, x)) AS dropped FROM landed_files WHERE header IS NOT NULL), "
+    f"r AS (SELECT upload_id, count_if(NOT {_blank('patient_name')})::BIGINT AS rows_with_values "
+    "FROM ae_landed GROUP BY 1) "
+    "SELECT d.upload_id, d.dropped AS dropped_columns, r.rows_with_values FROM d JOIN r USING (upload_id) "
+    "WHERE len(d.dropped) > 0"
+)
+
+# Chains walked one fix at a time until no fix applies or a value repeats.
+_CLOSURE = (
+    "f AS (SELECT DISTINCT ON (column_name, bad_value) column_name, bad_value, good_value FROM value_fixes), "
+    "walk(column_name, bad_value, cur, steps, path) AS ("
+    "SELECT column_name, bad_value, good_value, 1, [bad_value] FROM f "
+    "UNION ALL SELECT w.column_name, w.bad_value, f.good_value, w.steps + 1, list_append(w.path, w.cur) "
+    "FROM walk w JOIN f ON f.column_name = w.column_name AND f.bad_value = w.cur "
+    "WHERE NOT list_contains(w.path, w.cur)), "
+    "last AS (SELECT column_name, bad_value, arg_max(cur, steps) AS cur, max(steps) AS steps FROM walk GROUP BY 1, 2), "
+    "closure AS (SELECT l.column_name, l.bad_value, CASE WHEN f2.bad_value IS NULL THEN l.cur END AS final_value, "
+    "CAST(CASE WHEN f2.bad_value IS NULL THEN l.steps END AS INTEGER) AS steps FROM last l "
+    "LEFT JOIN f f2 ON f2.column_name = l.column_name AND f2.bad_value = l.cur)"
+)
+
+FIX_CHAIN_CLOSURE = f"WITH RECURSIVE {_CLOSURE} SELECT column_name, bad_value, final_value, steps FROM closure"
+
+_CORRECTED = (
+    "corr AS (SELECT "
+    + ", ".join(f"coalesce(c{i}.final_value, q.{c}) AS {c}" for i, c in enumerate(_FIELDS))
+    + ", q.validation_error AS previous_error, q.ingestion_timestamp FROM ae_quarantine q "
+    + " ".join(
+        f"LEFT JOIN closure c{i} ON c{i}.column_name = '{c}' AND c{i}.bad_value = q.{c} AND c{i}.final_value IS NOT NULL"
+        for i, c in enumerate(_FIELDS)
+    )
+    + ")"
+)
+
+REPROCESS_QUARANTINE = (
+    f"WITH RECURSIVE {_CLOSURE}, {_CORRECTED} "
+    f"SELECT {_SIX}, {VALIDATION_ERROR} AS validation_error, previous_error, ingestion_timestamp FROM corr"
+)
+
+FIX_COVERAGE = (
+    f"WITH RECURSIVE {_CLOSURE}, {_CORRECTED}, r AS (SELECT previous_error, {VALIDATION_ERROR} AS e FROM corr) "
+    "SELECT previous_error, count(*)::BIGINT AS record_count, count_if(e IS NULL)::BIGINT AS released, "
+    "count_if(e IS NOT NULL)::BIGINT AS still_invalid FROM r GROUP BY previous_error"
+)
+
+REGISTER_ZONE_TABLES = (
+    "SELECT DISTINCT 'processed_adverse_events' AS table_name, study_id FROM ae_processed"
+)
+
 # Jobs with a DuckDB statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
@@ -451,4 +532,13 @@ BY_JOB: dict[str, str] = {
     "report_export": REPORT_EXPORT,
     "site_quality": SITE_QUALITY,
     "quarantine_backlog": QUARANTINE_BACKLOG,
+    "batch_ingest": BATCH_INGEST,
+    "ingest_on_arrival": BATCH_INGEST,
+    "load_one_upload": LOAD_ONE_UPLOAD,
+    "landed_csv_scan": LANDED_CSV_SCAN,
+    "column_allow_list": COLUMN_ALLOW_LIST,
+    "fix_chain_closure": FIX_CHAIN_CLOSURE,
+    "reprocess_quarantine": REPROCESS_QUARANTINE,
+    "fix_coverage": FIX_COVERAGE,
+    "register_zone_tables": REGISTER_ZONE_TABLES,
 }
