@@ -26,9 +26,12 @@ def hourly_arrivals_stream(events: DataFrame, dedup_delay: str = "1 hour") -> Da
 
     Redeliveries are identical rows, so they share ``received_at``; duplicates
     are dropped on (event_id, received_at) with a watermark on arrival time,
-    which bounds the de-duplication state by ``dedup_delay`` of arrivals. The
+    which bounds the de-duplication state by ``dedup_delay`` of arrivals (a
+    redelivery read after that is behind the watermark and dropped too). The
     hourly counts key on event time and are kept in full (complete mode), so an
-    event that arrives hours late still counts in its own hour.
+    event whose event time is hours before its arrival still counts in its own
+    hour. Rows must reach the stream within ``dedup_delay`` of their
+    ``received_at``.
     """
     created = object_created(events).withWatermark("received_at", dedup_delay)
     unique = created.dropDuplicates(["event_id", "received_at"])
