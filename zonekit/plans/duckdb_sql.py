@@ -476,10 +476,6 @@ FIX_COVERAGE = (
     "count_if(e IS NOT NULL)::BIGINT AS still_invalid FROM r GROUP BY previous_error"
 )
 
-REGISTER_ZONE_TABLES = (
-    "SELECT DISTINCT 'processed_adverse_events' AS table_name, study_id FROM ae_processed"
-)
-
 # Jobs with a DuckDB statement, keyed by job name.
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
@@ -540,5 +536,4 @@ BY_JOB: dict[str, str] = {
     "fix_chain_closure": FIX_CHAIN_CLOSURE,
     "reprocess_quarantine": REPROCESS_QUARANTINE,
     "fix_coverage": FIX_COVERAGE,
-    "register_zone_tables": REGISTER_ZONE_TABLES,
 }
