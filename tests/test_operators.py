@@ -48,3 +48,24 @@ def test_sample_sizes_and_rows(spark):
     assert sizes == {"hot": 5, "one": 1, "few": 3}
     assert len({(r.g, r.v) for r in got}) == len(got)
     assert all((r.g, r.v) in set(rows) for r in got)
+
+
+def test_reupload_detection_matches_brute_force(spark):
+    from zonekit.plans.uploads import reupload_detection
+
+    rng = random.Random(9)
+    # made-up uploads: a hot key with many uploads in and across hours, ties in landing time
+    rows = []
+    for i in range(120):
+        key = "raw/adverse_events/s/hot.csv" if i % 3 else f"raw/adverse_events/s/k{i % 7}.csv"
+        landed = BASE + dt.timedelta(minutes=rng.choice([0, 5, 5, 61, 130, 130, 600]) + rng.randrange(0, 3))
+        rows.append((1000 + i, key, landed, rng.choice([10, 20]), "h"))
+    df = spark.createDataFrame(rows, "upload_id long, file_key string, landed_at timestamp, n_bytes long, header string")
+    got = reupload_detection(df, bucket_seconds=60)
+    expected = []
+    for uid, key, landed, size, _ in rows:
+        earlier = sorted((l, u, s) for u, k, l, s, _ in rows if k == key and (l, u) < (landed, uid))
+        if earlier:
+            prev = earlier[-1]
+            expected.append((uid, key, prev[1], len(earlier), size == prev[2]))
+    assert_same_rows(rows_of(got), expected)
