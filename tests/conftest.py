@@ -51,8 +51,10 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    return odd if os.path.isdir(odd) else tables_dir("odd")
+    odd = tables_dir("odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables in TEST_DATA_DIR")
+    return odd
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
