@@ -168,3 +168,11 @@ def test_ingest_csv_from_raw_files(spark):
     assert p["S2"]["adverse_event"] == "Nausea, severe" and p["S2"]["severity"] == "SEVERE"
     assert p["S2"]["patient_name"] is None and set(p) == {"S1", "S2"}
     assert Z.read_quarantine(spark, zones.quarantine_path).count() == 1
+
+
+def test_saved_views_answer_sql_by_name(spark, small_dir):
+    names = sorted(r["view_name"] for r in jobs.saved_report_views(spark, small_dir).collect())
+    assert names == sorted(K.SAVED_REPORTS)
+    for name in names:
+        by_sql = rows_of(spark.sql(f"SELECT * FROM {name}"))
+        assert_same_rows(by_sql, rows_of(getattr(jobs, name)(spark, small_dir)))

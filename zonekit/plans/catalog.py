@@ -32,7 +32,12 @@ def register_zone_tables(
 
 
 def saved_report_views(spark: SparkSession, processed: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Register each saved report as a temporary view under its name; list the names."""
+    """Register each saved report as a temporary view under its name; list the names.
+
+    Each name row comes from an aggregate over its view as the catalog resolves
+    it, so computing the list runs every saved report once by name and fails if
+    one does not resolve; an empty report still gives its row.
+    """
     views = {
         "recent_records": Q.recent_records(processed, 100),
         "severity_counts": Q.severity_counts(processed),
@@ -42,8 +47,14 @@ def saved_report_views(spark: SparkSession, processed: DataFrame, quarantine: Da
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    shown = spark.sql("SHOW VIEWS").where(F.col("isTemporary") & F.col("viewName").isin(list(SAVED_REPORTS)))
-    return shown.select(F.col("viewName").alias("view_name"))
+    checked = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("_rows")).select(F.lit(name).alias("view_name"))
+        for name in SAVED_REPORTS
+    ]
+    out = checked[0]
+    for df in checked[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def report_export(spark: SparkSession, processed: DataFrame, out_dir: str) -> DataFrame:
