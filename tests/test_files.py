@@ -176,3 +176,28 @@ def test_saved_views_answer_sql_by_name(spark, small_dir):
     for name in names:
         by_sql = rows_of(spark.sql(f"SELECT * FROM {name}"))
         assert_same_rows(by_sql, rows_of(getattr(jobs, name)(spark, small_dir)))
+
+
+def test_header_and_allow_list_checks(spark):
+    from zonekit.plans.uploads import column_allow_list, header_check
+
+    # made-up uploads: extra columns (one the landed rows do not carry), a missing column, no header
+    files = files_df(spark, [
+        (1, "raw/adverse_events/s/a.csv", T, 10, HEADER + ",patient_name,site_notes"),
+        (2, "raw/adverse_events/s/b.csv", T, 10, "study_id,subject_id,adverse_event,onset_date,report_date"),
+        (3, "raw/adverse_events/s/c.csv", T, 0, None),
+        (4, "raw/adverse_events/s/d.csv", T, 10, "site_notes," + HEADER),
+    ])
+    landed = landed_df(spark, [
+        (1, 2, "SUB-00001", "S", "Cough", "MILD", "2025-01-01", "2025-01-02", "Jane Roe"),
+        (1, 3, "SUB-00002", "S", "Cough", "MILD", "2025-01-01", "2025-01-02", " "),
+        (2, 2, "SUB-00003", "S", "Cough", None, "2025-01-01", "2025-01-02", None),
+    ])
+    checks = {r["upload_id"]: (r["missing_columns"], r["extra_columns"]) for r in header_check(files).collect()}
+    assert checks == {
+        1: ([], ["patient_name", "site_notes"]),
+        2: (["severity"], []),
+        4: ([], ["site_notes"]),
+    }
+    allow = {r["upload_id"]: (r["dropped_columns"], r["rows_with_values"]) for r in column_allow_list(files, landed).collect()}
+    assert allow == {1: (["patient_name", "site_notes"], 1)}
