@@ -131,3 +131,25 @@ def code_points(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The chunk's code points, and where each row starts among them."""
     leads = np.append(0, np.cumsum((chunk.data & 0xC0) != 0x80))
     return np.frombuffer(chunk.data.tobytes().decode().encode("utf-32-le"), np.uint32), leads[chunk.offsets]
+
+
+_BMP = [chr(i) for i in range(1 << 16)]
+_IS_LETTER = np.array([c.isalpha() for c in _BMP])
+_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else i for i, c in enumerate(_BMP)], np.uint32)
+
+
+def lower(points: np.ndarray) -> np.ndarray:
+    """Code points in lower case where that is one code point; those above U+FFFF as they are."""
+    if not len(points) or points.max() < 1 << 16:
+        return _LOWER[points]
+    return np.where(points < 1 << 16, _LOWER[points & 0xFFFF], points)
+
+
+def letters(points: np.ndarray) -> np.ndarray:
+    """Which code points are letters of any script."""
+    found = _IS_LETTER[points & 0xFFFF]
+    high = np.flatnonzero(points >= 1 << 16)
+    if len(high):
+        kinds, which = np.unique(points[high], return_inverse=True)
+        found[high] = np.array([chr(c).isalpha() for c in kinds])[which]
+    return found

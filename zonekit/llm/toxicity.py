@@ -37,9 +37,7 @@ CONTEXT_WORDS = 4
 SAMPLE_PER_LABEL = 6000
 MAX_TERMS = 400
 
-_POINTS = [chr(i) for i in range(1 << 16)]
-_LETTER = np.array([c.isalnum() for c in _POINTS])
-_LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else i for i, c in enumerate(_POINTS)], np.uint32)
+_IN_WORD = np.array([chr(i).isalnum() for i in range(1 << 16)])
 
 
 class ToxicityModel(NamedTuple):
@@ -64,12 +62,11 @@ class ToxicityModel(NamedTuple):
     def _counts(self, chunk: A.Chunk) -> np.ndarray:
         rows = len(chunk.offsets) - 1
         points, offsets = A.code_points(chunk)
-        low = np.where(points < 1 << 16, points, 0)
-        inside = _LETTER[low]
+        inside = _IN_WORD[points & 0xFFFF] | (points >= 1 << 16)
         # A sign between two letters belongs to the word, as in "id!ot".
         inside[1:-1] |= inside[:-2] & inside[2:] & (points[1:-1] > 32)
         found = A.runs(inside, offsets)
-        state = final_states(self.automaton, np.where(points < 1 << 16, _LOWER[low], points), found.start, found.end)
+        state = final_states(self.automaton, A.lower(points), found.start, found.end)
         term, edits = self.automaton.term[state], self.automaton.edits[state]
         hit = np.flatnonzero((term >= 0) & (term < self.insults))
         marks = np.cumsum((points == ord('"')) | (points == ord("“")) | (points == ord("”")))
