@@ -141,8 +141,10 @@ def _expected(model: Model, numbers: np.ndarray, length: np.ndarray) -> tuple[np
 def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
     """Baum-Welch from a fixed random start over all training texts, in pieces."""
     random = np.random.default_rng(7)
-    emit = (class_counts + 0.5) * random.uniform(0.5, 1.5, (states, len(class_counts)))
-    model = Model(np.full(states, 1 / states), random.dirichlet(np.full(states, 5.0), states), emit / emit.sum(1, keepdims=True))
+    emit = (class_counts + 0.5) * random.uniform(0.1, 1.9, (states, len(class_counts)))
+    # States that last find what sets whole passages apart, such as their language.
+    step = np.full((states, states), 0.05 / states) + 0.95 * np.eye(states)
+    model = Model(np.full(states, 1 / states), step, emit / emit.sum(1, keepdims=True))
     sizes = [states, states * states, states * len(class_counts)]
     for _ in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(model)

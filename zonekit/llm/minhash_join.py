@@ -180,6 +180,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The row with the least doc_id of each near-duplicate class, with all its columns.
+
+    Rows without a doc_id stay. Of rows that share the doc_id to keep, one stays."""
+    classes = stored(near_duplicate_classes(docs), "near-duplicate-classes")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("id"))
+    repeated = stored(
+        classes.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")).where("n > 1").select("id"),
+        "repeated-ids",
+    )
+    kept = rows.join(dropped, "id", "left_anti")
+    single = kept.join(repeated, "id", "left_anti")
+    return single.union(kept.join(repeated, "id", "left_semi").dropDuplicates(["id"])).select("row.*")
+
+
 def stored_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every stored document and its number of links."""
     return near_duplicate_classes(documents(spark, tables_dir))

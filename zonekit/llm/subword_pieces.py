@@ -33,7 +33,8 @@ FILTER_BITS = 20
 
 class Pieces(NamedTuple):
     """A vocabulary: the sorted hashes of the pieces with their numbers and scores, the
-    longest piece, the number of each single byte, and each number's text."""
+    longest piece, the number of each single byte, each number's text, and which two
+    bytes stand side by side in some piece."""
 
     keys: np.ndarray
     numbers: np.ndarray
@@ -43,6 +44,7 @@ class Pieces(NamedTuple):
     text: np.ndarray
     text_start: np.ndarray
     held: np.ndarray
+    joined: np.ndarray
 
 
 def make_pieces(texts: list[bytes], scores: list[float], byte_numbers: list[int], ordinary: list[int]) -> Pieces:
@@ -53,9 +55,14 @@ def make_pieces(texts: list[bytes], scores: list[float], byte_numbers: list[int]
     held = np.zeros(1 << FILTER_BITS, bool)
     held[keys >> np.uint64(64 - FILTER_BITS)] = True
     starts = np.cumsum([0, *map(len, texts)])
+    joined = np.zeros((256, 256), bool)
+    joined[:, 0x80:0xC0] = True  # a character is never cut
+    for i in ordinary:
+        bytes_of = np.frombuffer(texts[i], np.uint8)
+        joined[bytes_of[:-1], bytes_of[1:]] = True
     return Pieces(
         keys[order], np.array(ordinary)[order], np.array(scores, float)[ordinary][order], size, np.array(byte_numbers),
-        np.frombuffer(b"".join(texts), np.uint8), starts, held,
+        np.frombuffer(b"".join(texts), np.uint8), starts, held, joined,
     )
 
 
@@ -138,41 +145,70 @@ def _segment(pieces: Pieces, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return out[used], used.sum(1)
 
 
-def encode(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
+class Segmented:
+    """Words segmented so far, by the sorted hashes of their bytes. It starts anew when
+    it holds ``most`` words, so its memory is bounded whatever the text."""
+
+    def __init__(self, pieces: Pieces, most: int = 1 << 20) -> None:
+        self.pieces, self.most = pieces, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.numbers, self.size = [], 0
+
+    def find(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the pieces of each word begin, how many it has, and the numbers of all
+        pieces. ``keys`` are distinct and sorted."""
+        if len(self.keys) > self.most:
+            self._clear()
+        at = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        new[inside] = self.keys[at[inside]] != keys[inside]
+        order = np.flatnonzero(new)
+        order = order[np.argsort(length[order], kind="stable")]
+        counts = np.zeros(len(keys), np.int64)
+        sizes, cuts = np.unique(length[order], return_index=True)
+        for size, i, j in zip(sizes, cuts, np.append(cuts[1:], len(order))):
+            step = max(1, (1 << 20) // int(size))
+            for k in range(i, j, step):
+                some = order[k : min(j, k + step)]
+                found, counts[some] = _segment(self.pieces, data[start[some][:, None] + np.arange(size)])
+                self.numbers.append(found)
+        begins = np.zeros(len(keys), np.int64)
+        begins[order] = self.size + np.cumsum(counts[order]) - counts[order]
+        self.size += int(counts.sum())
+        self.numbers = [np.concatenate(self.numbers)] if self.numbers else []
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.begin, self.count = np.insert(self.begin, at[new], begins[new]), np.insert(self.count, at[new], counts[new])
+        at = np.searchsorted(self.keys, keys)
+        return self.begin[at], self.count[at], self.numbers[0] if self.numbers else np.zeros(0, np.int32)
+
+
+def encode(pieces: Pieces, texts: pa.Array, known: Segmented | None = None) -> pa.ListArray:
     """The piece numbers of each text. As SentencePiece does, a space is put before a
-    text; pieces hold spaces only at their start, so each run of spaces and the word
-    after it is segmented by itself."""
+    text. Text is cut wherever no piece could span the cut, which is before most spaces
+    and punctuation, and each word between cuts is segmented by itself. ``known`` keeps
+    words for the next call."""
+    known = known or Segmented(pieces)
     parts = []
     for chunk in A.chunks(texts):
-        rows = chunk.end - chunk.first
         filled = np.flatnonzero(np.diff(chunk.offsets))
         data = np.insert(chunk.data, chunk.offsets[filled], 32)
         offsets = chunk.offsets + np.append(0, np.cumsum(np.diff(chunk.offsets) > 0))
-        space = data == 32
-        new = space.copy()
-        new[1:] &= ~space[:-1]
+        new = np.append(True, ~pieces.joined[data[:-1], data[1:]])[: len(data)]
         new[offsets[:-1][filled]] = True
         start = np.flatnonzero(new)
         length = np.diff(np.append(start, len(data)))
         place = np.arange(len(data)) - np.repeat(start, length)
-        keys = A.mix(np.add.reduceat(_CODES[data] * A.powers(int(length.max(initial=0)) + 1)[place], start)) if len(start) else start
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        order = np.argsort(length[first], kind="stable")
-        numbers, counts = [np.zeros(0, np.int32)], np.zeros(len(first), np.int64)
-        sizes, cuts = np.unique(length[first][order], return_index=True)
-        for size, i, j in zip(sizes, cuts, np.append(cuts[1:], len(order))):
-            step = max(1, (1 << 20) // int(size))
-            for k in range(i, j, step):
-                some = order[k : min(j, k + step)]
-                found, n = _segment(pieces, data[start[first[some]][:, None] + np.arange(size)])
-                numbers.append(found)
-                counts[some] = n
-        numbers = np.concatenate(numbers)
-        begins = np.zeros(len(first), np.int64)
-        begins[order] = np.cumsum(counts[order]) - counts[order]
-        n = counts[which]
+        codes = _CODES[data] * A.powers(int(length.max(initial=0)) + 1)[place]
+        keys = A.mix(np.add.reduceat(codes, start)) if len(start) else np.zeros(0, np.uint64)
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        begin, count, numbers = known.find(keys, data, start[first], length[first])
+        n = count[which]
         ends = np.cumsum(n)
-        out = numbers[np.arange(n.sum()) + np.repeat(begins[which] - ends + n, n)]
+        out = numbers[np.arange(n.sum()) + np.repeat(begin[which] - ends + n, n)]
         bounds = np.append(0, ends)[np.searchsorted(start, offsets)]
         parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(out, pa.int32())))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -194,11 +230,12 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Segmented(shared.value)
         for b in batches:
             i = 0
             while i < b.num_rows:  # a few megabytes at a time, since numbers need more room than text
                 part = b.slice(i, 500)
-                found = encode(shared.value, part["text"])
+                found = encode(shared.value, part["text"], known)
                 exact = [x == (t.as_buffer().to_pybytes() if t.is_valid else b"") for x, t in zip(decode(shared.value, found), part["text"])]
                 found = pa.ListArray.from_arrays(found.offsets, found.values, mask=part["text"].is_null()) if part["text"].null_count else found
                 yield pa.RecordBatch.from_arrays([part["doc_id"], found, pa.array(exact)], ["doc_id", "pieces", "exact"])
