@@ -33,7 +33,7 @@ from zonekit.llm.tables import documents, stored
 
 LENGTH = 200
 ANCHOR = 64  # a power of two
-CELL = 16
+CELL = 8
 BITMAP_BITS = 24
 BUCKET_CELLS = 20_000
 
