@@ -78,7 +78,10 @@ class ToxicityModel(NamedTuple):
                 word = reports[np.clip(near, 0, len(reports) - 1)]
                 quoted |= (abs(word - hit) <= CONTEXT_WORDS) & (found.row[word] == found.row[hit])
         kind = 2 * quoted + (edits[hit] > 0)
-        return np.bincount(found.row[hit] * len(FEATURES) + kind, minlength=rows * len(FEATURES)).reshape(rows, -1)
+        counts = np.bincount(found.row[hit] * len(FEATURES) + kind, minlength=rows * len(FEATURES)).reshape(rows, -1)
+        # Misspelled ones count as insults too, so without examples they weigh the same.
+        counts[:, [0, 2]] += counts[:, [1, 3]]
+        return counts
 
 
 def _least_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
