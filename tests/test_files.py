@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from zonekit.plans import catalog as K
 from zonekit.plans import jobs
 from zonekit.plans.adverse_events import FIELDS
-from zonekit.plans.ingest import Zones, load
+from zonekit.plans.ingest import Zones, ingest_csv, load
 from zonekit.sources import zones as Z
 from zonekit.sources.csv_files import read_uploads_csv, write_uploads_as_csv
 from zonekit.sources.tables import SCHEMAS, read_table
@@ -201,3 +201,31 @@ def test_header_and_allow_list_checks(spark):
     }
     allow = {r["upload_id"]: (r["dropped_columns"], r["rows_with_values"]) for r in column_allow_list(files, landed).collect()}
     assert allow == {1: (["patient_name", "site_notes"], 1)}
+
+
+def _write(folder: str, name: str, text: str) -> None:
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w") as f:
+        f.write(text)
+
+
+def test_raw_files_lose_no_row_and_bind_by_their_own_header(spark):
+    # Made-up uploads: a blank header name, names that need encoding, a very wide file.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    values = {
+        "subject_id": "SUB-00001", "study_id": "001", "adverse_event": "Rash", "severity": "MILD",
+        "onset_date": "2024-01-02", "report_date": "2024-01-03",
+    }
+    names, row = list(values), list(values.values())
+    _write(f"{folder}/raw", "a b.csv", ",".join([names[0], "", *names[1:]]) + "\n" + ",".join([row[0], "junk", *row[1:]]) + "\n")
+    _write(f"{folder}/raw", "100%.csv", ",".join(names) + "\n" + ",".join(row) + "\n" + ",".join(row) + "\n")
+    wide = [f"x{i}" for i in range(294)]
+    _write(f"{folder}/raw", "wide.csv", ",".join(wide + names) + "\n" + ",".join(wide + row) + "\n")
+    _write(f"{folder}/raw", "skipped.txt", "other\n1\n")
+    zones = Zones(f"{folder}/p", f"{folder}/q")
+    report = ingest_csv(spark, f"{folder}/raw", zones, name_glob="*.csv").collect()
+    assert sorted((r.status, r.valid_records) for r in report) == [("loaded", 1), ("loaded", 1), ("loaded", 2)]
+    stored = Z.read_processed(spark, zones.processed_path).select(*names).collect()
+    assert [tuple(r) for r in stored] == [tuple(row)] * 4
+    merged = Z.read_zone(spark, zones.processed_path, Z.processed_schema(), partitioned=True, merge_schema=True)
+    assert {r.study_id for r in merged.collect()} == {"001"}

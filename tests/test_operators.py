@@ -33,7 +33,7 @@ def test_asof_matches_brute_force(spark):
 def test_top_k_per_group_keeps_ties(spark):
     rows = [("g1", f"t{i}", c) for i, c in enumerate([9, 9, 7, 7, 7, 5, 1])] + [("g2", "x", 1)]
     df = spark.createDataFrame(rows, "g string, item string, n long")
-    got = top_k_per_group(df, ["g"], "n", 3, salt_of=F.xxhash64("item"), salt_buckets=4, rank_name="r")
+    got = top_k_per_group(df, ["g"], "n", 3, rank_name="r")
     assert_same_rows(rows_of(got), [("g1", "t0", 9, 1), ("g1", "t1", 9, 1), ("g1", "t2", 7, 3), ("g1", "t3", 7, 3),
                                     ("g1", "t4", 7, 3), ("g2", "x", 1, 1)])
 

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from tests.compare import assert_same_rows, rows_of
 from zonekit.plans import jobs
 from zonekit.plans import reports as Q
 from zonekit.plans.ingest import Zones
+from zonekit.sources import zones as Z
 from zonekit.sources.tables import read_table, stream_table
+from zonekit.streaming import arrivals as A
 from zonekit.streaming import counts as C
 from zonekit.streaming import ingest as I
 from zonekit.streaming import jobs as SJ
@@ -65,8 +69,6 @@ def test_ingest_on_arrival_loads_each_upload_once(spark, small_dir):
     assert log.count() == files.count() == log.select("upload_id").distinct().count()
     assert_same_rows(rows_of(log), rows_of(jobs.batch_ingest(spark, small_dir)))
     landed = read_table(spark, small_dir, "ae_landed")
-    from zonekit.sources import zones as Z
-
     assert Z.read_processed(spark, zones.processed_path).count() + Z.read_quarantine(
         spark, zones.quarantine_path
     ).count() == landed.count()
@@ -75,3 +77,72 @@ def test_ingest_on_arrival_loads_each_upload_once(spark, small_dir):
 def test_stream_table_reads_the_named_file(spark, small_dir):
     stream = stream_table(spark, small_dir, "value_fixes")
     assert stream.isStreaming and stream.columns == ["column_name", "bad_value", "good_value"]
+
+
+def test_late_arrivals_count(spark):
+    import datetime as dt
+
+    start = dt.datetime(2024, 5, 1, 12)
+    schema = "event_id long, event_time timestamp, received_at timestamp, source string, detail_type string, bucket string, object_key string, object_size long"
+
+    def events(ids: list[int], hour: int):
+        at = start + dt.timedelta(hours=hour)
+        key = f"{A.RAW_PREFIX}a.csv"
+        return spark.createDataFrame([(i, at, at, "storage", "Object Created", A.RAW_BUCKET, key, 10) for i in ids], schema)
+
+    src, work = f"{fresh()}/events", fresh()
+    for part in (events([1, 2], 5), events([2, 3], 5), events([4, 1], 0)):  # the last file is hours late
+        part.coalesce(1).write.mode("append").parquet(src)
+        stream = A.hourly_arrivals_stream(spark.readStream.schema(schema).parquet(src))
+        C.run_complete(stream, f"{work}/ck", f"{work}/out").awaitTermination()
+    got = C.latest_snapshot(spark, f"{work}/out", SJ.ARRIVALS_SCHEMA)
+    assert sorted((r.window_start.hour, r.objects) for r in got.collect()) == [(12, 1), (17, 3)]
+
+
+@pytest.mark.parametrize("stop_at", ["before staging is complete", "between the zones", "before the commit"])
+def test_a_stopped_batch_is_stored_once(spark, small_dir, monkeypatch, stop_at):
+    files = read_table(spark, small_dir, "landed_files")
+    work = fresh()
+    zones = Zones(f"{work}/p", f"{work}/q")
+    batch = I._staged_load(spark, lambda: read_table(spark, small_dir, "ae_landed"), zones, f"{work}/runs", f"{work}/staging")
+    calls = {"load": 0, "move": 0}
+    load, move = I.load, I.move_files
+
+    def stopping_load(*args, **kwargs):
+        calls["load"] += 1
+        load(*args, **kwargs)
+        if stop_at.startswith("before staging") and calls["load"] == 1:
+            raise InterruptedError
+
+    def stopping_move(*args):
+        calls["move"] += 1
+        if stop_at.startswith("between") and calls["move"] == 2:
+            raise InterruptedError
+        move(*args)
+
+    monkeypatch.setattr(I, "load", stopping_load)
+    monkeypatch.setattr(I, "move_files", stopping_move)
+    if stop_at == "before the commit":
+        batch(files, 0)
+    else:
+        with pytest.raises(InterruptedError):
+            batch(files, 0)
+    batch(files, 0)
+    assert_same_rows(rows_of(I.run_log(spark, f"{work}/runs")), rows_of(jobs.batch_ingest(spark, small_dir)))
+    stored = Z.read_processed(spark, zones.processed_path).count() + Z.read_quarantine(spark, zones.quarantine_path).count()
+    counts = I.run_log(spark, f"{work}/runs").selectExpr("sum(valid_records + invalid_records) AS n").first()
+    assert stored == counts.n
+
+
+def test_unfinished_snapshots_are_passed_over(spark):
+    work = fresh()
+    df = spark.createDataFrame([("s", "MILD", 3)], SJ.SEVERITY_SCHEMA)
+    write = C._snapshot_writer(work, None)
+    write(df, 0)
+    spark.createDataFrame([("s", "MILD", 9)], SJ.SEVERITY_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{work}/{C.SNAPSHOT}={1:012d}-x")
+    assert C.latest_snapshot(spark, work, SJ.SEVERITY_SCHEMA).first().event_count == 3
+    write(df, 1)
+    write(df, 1)
+    assert C.latest_snapshot(spark, work, SJ.SEVERITY_SCHEMA).count() == 1

@@ -16,7 +16,8 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 BLANK_PATTERN = rf"\A{WHITESPACE_CLASS}*\z"
-_EDGE_SPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+# The same characters as a string, for trimming.
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def is_blank(c: Column) -> Column:
@@ -34,7 +35,7 @@ def is_present(c: Column) -> Column:
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space (the class above)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def normalised_term(c: Column) -> Column:

@@ -4,14 +4,9 @@
 ``TakeOrderedAndProject``: every task keeps only its n best rows and the driver
 merges at most n rows per task.
 
-``top_k_per_group`` ranks values within groups whose size is unbounded (one
-study may hold a third of all rows). A single window partitioned by the group
-would sort a hot group in one task, so the ranking runs in two stages: first
-within (group, salt) buckets, keeping the local top k with ties, then within the
-group over those few candidates. Any row whose rank in its group is at most k
-has a local rank of at most k too (its bucket holds a subset of the group), and
-every row ranked above it is also a candidate, so the second-stage rank equals
-the rank over the whole group.
+``top_k_per_group`` ranks within groups whose size is unbounded (one study may hold
+a third of all rows). The rows of each group are first counted by value. Only those
+few counts are ranked, and the rows with a good enough value are joined back.
 """
 
 from __future__ import annotations
@@ -32,23 +27,15 @@ def top_k_per_group(
     group: Sequence[str],
     value: str,
     k: int,
-    salt_of: Column,
-    salt_buckets: int = 64,
     rank_name: str = "rank",
 ) -> DataFrame:
     """Rows whose value ranks at most k within their group (descending, ties share
     a rank: 1 plus the number of the group's rows with a strictly higher value).
 
-    ``salt_of`` must be a deterministic column that takes one value per distinct
-    row identity (for example a hash of the ranked item), so the first stage can
-    split a hot group across ``salt_buckets`` tasks.
+    A group should have far fewer distinct values than rows, as counts do. Rows whose
+    group or value is NULL have no rank.
     """
-    salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(salt_buckets)))
-    local = Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc())
-    candidates = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= F.lit(k))
-    final = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    return (
-        candidates.withColumn(rank_name, F.rank().over(final).cast("int"))
-        .where(F.col(rank_name) <= F.lit(k))
-        .drop("_salt", "_local")
-    )
+    by_value = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = by_value.withColumn(rank_name, (1 + F.coalesce(F.sum("_rows").over(higher), F.lit(0))).cast("int"))
+    return df.join(ranks.where(F.col(rank_name) <= k).drop("_rows"), [*group, value]).select(*df.columns, rank_name)

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from zonekit.functions.dates import parse_iso_date
 from zonekit.functions.text import normalised_term
-from zonekit.operators.heavy_hitters import frequent_items
 from zonekit.operators.sampling import sample_per_group
-from zonekit.session import ensure_checkpoint_dir
 
 
 def approx_distinct_subjects(processed: DataFrame, relative_error: float = 0.01) -> DataFrame:
@@ -43,24 +41,22 @@ def approx_lag_quantiles(processed: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def approx_top_adverse_events(
-    processed: DataFrame, report_share: float = 0.00375, counters: int = 2000
+    processed: DataFrame, report_share: float = 0.00375, most_terms: int = 400, counters: int = 10_000
 ) -> DataFrame:
     """Heavy-hitter normalised terms with approximate counts.
 
-    Misra-Gries summaries with ``counters`` counters per task undercount by at
-    most n / (counters + 1) (0.05% of rows by default). Terms whose estimate is
-    at least ``report_share`` of the rows are reported: with the default this
-    includes every term above 0.5% of rows and excludes every term below 0.25%.
+    One frequent-items sketch with ``counters`` counters. Terms whose estimate is at
+    least ``report_share`` of the rows are reported: with the default this includes
+    every term above 0.5% of rows and excludes every term below 0.25%. At most
+    1 / ``report_share`` terms can qualify, which is less than ``most_terms``.
     """
-    terms = processed.select(normalised_term(F.col("adverse_event")).alias("term"))
-    # The merged summary is small (at most ``counters`` rows per task); it is
-    # written to the checkpoint folder once and read by both steps below.
-    ensure_checkpoint_dir(processed.sparkSession)
-    summary = frequent_items(terms, "term", k=counters).checkpoint(eager=True)
-    seen = summary.where(F.col("item").isNull()).select("rows").first()
-    rows = seen["rows"] if seen is not None else 0
-    return summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(rows * report_share))).select(
-        F.col("item").alias("term"), F.col("count").alias("event_count")
+    summary = processed.select(normalised_term(F.col("adverse_event")).alias("term")).agg(
+        F.expr(f"approx_top_k(term, {most_terms}, {counters})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        summary.select(F.explode("top").alias("top"), "n")
+        .where(F.col("top.count") >= F.col("n") * report_share)
+        .select(F.col("top.item").alias("term"), F.col("top.count").alias("event_count"))
     )
 
 

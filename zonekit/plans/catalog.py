@@ -14,7 +14,7 @@ from zonekit.plans import reports as Q
 from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
 from zonekit.plans.ingest import Zones, load
 from zonekit.plans.landed import KEY
-from zonekit.plans.uploads import upload_status
+from zonekit.plans.uploads import header_columns, missing_columns, upload_status
 from zonekit.sources import zones as Z
 
 # The reports saved under fixed view names.
@@ -125,15 +125,17 @@ def schema_evolution(
     """Load with every header column passed through, merge new columns into the
     processed table and list its columns (which only ever grow)."""
     processed, quarantine = Z.register_zones(spark, processed_path, quarantine_path, database, database_location)
+    # A column that only headers name has no values, but the table gets it.
+    headers = files.where(F.size(missing_columns(F.col("header"))) == 0).join(landed, "upload_id", "left_semi")
+    named = headers.select(F.explode(header_columns(F.col("header"))).alias("name")).where("name <> ''").distinct().collect()
+    new = sorted({r["name"] for r in named} - set(landed.columns))
+    landed = landed.withColumns({name: F.lit(None).cast("string") for name in new})
     load(spark, files, landed, Zones(processed_path, quarantine_path, processed, quarantine), at=at, keep_columns=None)
     merged = Z.read_zone(spark, processed_path, Z.processed_schema(), partitioned=True, merge_schema=True)
     Z.add_new_columns(spark, processed, merged.schema)
     Z.refresh_zone(spark, processed, partitioned=True)
-    described = spark.sql(f"DESCRIBE TABLE {processed}")
-    cols = described.where(~F.col("col_name").startswith("#") & (F.col("col_name") != ""))
-    return cols.dropDuplicates(["col_name"]).select(
-        F.col("col_name").alias("column_name"), F.col("data_type").alias("data_type")
-    )
+    fields = [(f.name, f.dataType.simpleString()) for f in spark.table(processed).schema.fields]
+    return spark.createDataFrame(fields, "column_name string, data_type string").coalesce(1)
 
 
 def site_quality(files: DataFrame, landed: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from zonekit.operators import rules as R
 from zonekit.operators.fix_chains import resolve_chains
-from zonekit.operators.joins import bounded_broadcast
 from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
 from zonekit.plans.ingest import run_timestamp
 from zonekit.sources import zones as Z
@@ -36,7 +35,7 @@ def apply_fixes(df: DataFrame, closure: DataFrame, columns: Sequence[str] = FIEL
     NULL is never fixed and a value on a looping chain is kept as it is. With
     ``keep_original`` the input values stay available as ``_orig_<column>``.
     """
-    lookup = bounded_broadcast(closure.where(F.col("final_value").isNotNull()))
+    lookup = closure.where(F.col("final_value").isNotNull())
     out = df
     if keep_original:
         out = out.select("*", *[F.col(c).alias(f"_orig_{c}") for c in columns])

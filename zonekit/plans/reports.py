@@ -176,18 +176,15 @@ def reporting_lag_by_severity(processed: DataFrame) -> DataFrame:
 def top_adverse_events(processed: DataFrame, k: int = 10) -> DataFrame:
     """Per study, the terms ranked at most k by count (ties share a rank).
 
-    Ranking runs over one row per (study, term) after aggregation, and in two
-    salted stages so a study with very many distinct terms (narratives are
-    nearly all distinct) is not ranked in a single task.
+    Only the distinct counts of a study are ranked, so one with very many distinct
+    terms (narratives are nearly all distinct) is no burden to a single task.
     """
     counts = (
         processed.select("study_id", normalised_term(F.col("adverse_event")).alias("term"))
         .groupBy("study_id", "term")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    ranked = top_k_per_group(
-        counts, ["study_id"], "event_count", k, salt_of=F.xxhash64("term"), rank_name="term_rank"
-    )
+    ranked = top_k_per_group(counts, ["study_id"], "event_count", k, rank_name="term_rank")
     return ranked.select("study_id", "term", "event_count", "term_rank")
 
 

@@ -19,3 +19,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source`` to the same places below ``target``.
+
+    File names are unique, so a move that stopped half-way can simply be repeated."""
+    if not exists(spark, source):
+        return
+    fs, root = _fs_path(spark, source)
+    root = fs.makeQualified(root).toString()
+    found, listing = [], fs.listFiles(_fs_path(spark, source)[1], True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            found.append(path)
+    for path in found:
+        _, to = _fs_path(spark, f"{target}{path.toString()[len(root):]}")
+        fs.mkdirs(to.getParent())
+        if not fs.rename(path, to):
+            raise OSError(f"could not move {path.toString()} to {to.toString()}")

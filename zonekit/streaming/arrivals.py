@@ -21,20 +21,15 @@ def object_created(events: DataFrame, bucket: str = RAW_BUCKET, prefix: str = RA
     )
 
 
-def hourly_arrivals_stream(events: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+def hourly_arrivals_stream(events: DataFrame) -> DataFrame:
     """Streaming objects and bytes per UTC hour of event time.
 
-    Redeliveries are identical rows, so they share ``received_at``; duplicates
-    are dropped on (event_id, received_at) with a watermark on arrival time,
-    which bounds the de-duplication state by ``dedup_delay`` of arrivals (a
-    redelivery read after that is behind the watermark and dropped too). The
-    hourly counts key on event time and are kept in full (complete mode), so an
-    event whose event time is hours before its arrival still counts in its own
-    hour. Rows must reach the stream within ``dedup_delay`` of their
-    ``received_at``.
+    An event delivered again has the same event_id and counts once. There is no
+    watermark, so an event counts however late it arrives; the ids seen so far are
+    state, which belongs in RocksDB for long streams
+    (``spark.sql.streaming.stateStore.providerClass``).
     """
-    created = object_created(events).withWatermark("received_at", dedup_delay)
-    unique = created.dropDuplicates(["event_id", "received_at"])
+    unique = object_created(events).dropDuplicates(["event_id"])
     return unique.groupBy(utc_hour(F.col("event_time")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum(F.coalesce(F.col("object_size"), F.lit(0))).cast("long").alias("bytes"),

@@ -9,6 +9,7 @@ newest one. Snapshots are only ever added, never rewritten in place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ SNAPSHOT = "snapshot"
 def _snapshot_writer(result_dir: str, finish: Callable[[DataFrame], DataFrame] | None) -> Callable:
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("errorifexists").parquet(f"{result_dir}/{SNAPSHOT}={batch_id:012d}")
+        # A batch stopped before its commit runs again, so each attempt has its own folder.
+        out.write.parquet(f"{result_dir}/{SNAPSHOT}={batch_id:012d}-{uuid.uuid4().hex}")
 
     return write
 
@@ -53,13 +55,15 @@ def run_complete(
 
 
 def latest_snapshot(spark: SparkSession, result_dir: str, schema) -> DataFrame:
-    """The newest complete result (empty if no batch has run yet)."""
+    """The newest complete result (empty if no batch has run yet); folders that a stop
+    left unfinished are passed over."""
     if not exists(spark, result_dir):
         return spark.createDataFrame([], schema)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(result_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith(f"{SNAPSHOT}=")]
+    names = [name for name in names if exists(spark, f"{result_dir}/{name}/_SUCCESS")]
     if not names:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{result_dir}/{max(names)}")

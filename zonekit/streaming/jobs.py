@@ -8,11 +8,14 @@ folders continues from its saved progress instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonekit.plans.ingest import Zones
 from zonekit.session import new_work_dir
 from zonekit.sources.tables import read_table, stream_table
+from zonekit.sources.zones import register_zones
 from zonekit.streaming import arrivals as A
 from zonekit.streaming import counts as C
 from zonekit.streaming import ingest as I
@@ -60,7 +63,9 @@ def hourly_object_arrivals(spark: SparkSession, tables_dir: str, work: str | Non
 def ingest_on_arrival(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Load uploads as the upload list grows; return one row per loaded upload."""
     work = work or new_work_dir(spark, "stream-ingest")
-    zones = Zones(f"{work}/processed", f"{work}/quarantine")
+    database = "arrivals_" + uuid.uuid4().hex[:12]
+    paths = f"{work}/processed", f"{work}/quarantine"
+    zones = Zones(*paths, *register_zones(spark, *paths, database, f"{work}/catalog"))
     query = I.ingest_on_arrival(
         spark,
         stream_table(spark, tables_dir, "landed_files"),
