@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("ae_landed", "landed_files", "pipeline_events", "ae_processed", "ae_quarantine", "value_fixes")
+TABLES = ("ae_landed", "landed_files", "pipeline_events", "ae_processed", "ae_quarantine", "value_fixes", "load_log")
 
 
 def data_root() -> str:

@@ -1,4 +1,5 @@
-"""As-of lookup: for each probe row, the latest fact at or before its time.
+"""As-of lookups: for each probe row, the latest fact at or before its time, or the
+earliest at or after it.
 
 Spark has no as-of join. This one is a union of probes and facts followed by
 window scans, split in two levels so a key with very many rows is not scanned
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions.time import utc_floor
@@ -74,3 +75,29 @@ def asof_last(
     probed = scanned.where(F.col("_kind") == 1).join(carry, [*keys, "_bucket"], "left")
     found = F.coalesce(F.col("_seen"), F.col("_carry"))
     return probed.select("_probe.*", found["v"].alias(out))
+
+
+def asof_next(
+    probes: DataFrame,
+    facts: DataFrame,
+    by: Sequence[str],
+    probe_time: str,
+    fact_time: str,
+    fact_order: str,
+    value: str,
+    out: str,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Like :func:`asof_last`, for the earliest fact with ``fact_time`` >= ``probe_time``.
+
+    With time mirrored it is the latest fact at or before the probe. Among facts of
+    the same time the one with the highest ``fact_order`` counts.
+    """
+    def mirrored(column: str) -> Column:
+        return F.timestamp_micros(-F.unix_micros(column))
+
+    found = asof_last(
+        probes.withColumn("_mirrored", mirrored(probe_time)), facts.withColumn("_mirrored", mirrored(fact_time)),
+        by, "_mirrored", "_mirrored", fact_order, value, out, bucket_seconds,
+    )
+    return found.drop("_mirrored")

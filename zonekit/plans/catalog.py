@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonekit.functions.dates import parse_iso_date
 from zonekit.functions.numbers import percent_half_up
 from zonekit.operators import rules as R
 from zonekit.plans import reports as Q
-from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
+from zonekit.plans.adverse_events import FIELDS, SERIOUS, adverse_event_rules
 from zonekit.plans.ingest import Zones, load
 from zonekit.plans.landed import KEY
-from zonekit.plans.uploads import header_columns, missing_columns, upload_status
+from zonekit.plans.uploads import header_columns, missing_columns
 from zonekit.sources import zones as Z
 
 # The reports saved under fixed view names.
@@ -76,12 +77,16 @@ def site_of(file_key) -> F.Column:
     return F.when(site != "", site)
 
 
+def _complete(files: DataFrame) -> DataFrame:
+    """Uploads whose header has every required column. Those with landed rows get loaded."""
+    return files.where(F.size(missing_columns(F.col("header"))) == 0)
+
+
 def site_rejections(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Every failing landed line of a loaded upload, with its site, file and reasons."""
-    status = upload_status(files, landed).where(F.col("status") == "loaded").select("upload_id")
-    keys = files.select("upload_id", "file_key", site_of(F.col("file_key")).alias("site"))
+    keys = _complete(files).select("upload_id", "file_key", site_of(F.col("file_key")).alias("site"))
     checked = R.validate(landed.select(*KEY, *FIELDS), adverse_event_rules())
-    bad = checked.where(F.col("validation_error").isNotNull()).join(status, "upload_id", "left_semi")
+    bad = checked.where(F.col("validation_error").isNotNull())
     return bad.join(keys, "upload_id").select("site", "file_key", "upload_id", "line_no", "validation_error")
 
 
@@ -146,14 +151,13 @@ def site_quality(files: DataFrame, landed: DataFrame) -> DataFrame:
     rows); only those per-upload counts meet the upload list and are summed
     per site.
     """
-    status = upload_status(files, landed).where(F.col("status") == "loaded").select("upload_id")
     rules = adverse_event_rules()
     prepared, _ = R.with_rule_inputs(landed, rules)
     per_upload = prepared.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(R.error_text(rules).isNull()).alias("_v")
     )
-    sites = files.select("upload_id", site_of(F.col("file_key")).alias("site"))
-    joined = per_upload.join(status, "upload_id", "left_semi").join(sites, "upload_id")
+    sites = _complete(files).select("upload_id", site_of(F.col("file_key")).alias("site"))
+    joined = per_upload.join(sites, "upload_id")
     counts = joined.groupBy("site").agg(
         F.count(F.lit(1)).alias("uploads"),
         F.sum("_n").cast("long").alias("total_records"),
@@ -167,3 +171,22 @@ def site_quality(files: DataFrame, landed: DataFrame) -> DataFrame:
         (F.col("total_records") - F.col("valid_records")).alias("invalid_records"),
         percent_half_up(F.col("valid_records"), F.col("total_records")).alias("valid_pct"),
     )
+
+
+def late_serious_reports_by_site(files: DataFrame, landed: DataFrame, max_days: int = 15) -> DataFrame:
+    """Per sending site, its valid serious events and the share of them reported more
+    than ``max_days`` days after onset.
+
+    Rows are counted per upload first; only those counts meet the upload list.
+    """
+    checked = R.validate(landed.where(F.col("severity").isin(list(SERIOUS))), adverse_event_rules())
+    lag = F.datediff(parse_iso_date(F.col("report_date")), parse_iso_date(F.col("onset_date")))
+    per_upload = checked.where(F.col("validation_error").isNull()).groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(lag > max_days).alias("_late")
+    )
+    sites = _complete(files).select("upload_id", site_of(F.col("file_key")).alias("site"))
+    return per_upload.join(sites, "upload_id").groupBy("site").agg(
+        F.sum("_n").alias("serious_events"),
+        F.sum("_late").alias("late_events"),
+        (F.sum("_late") / F.sum("_n")).alias("late_share"),
+    )

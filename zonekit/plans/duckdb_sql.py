@@ -477,6 +477,72 @@ FIX_COVERAGE = (
 )
 
 # Jobs with a DuckDB statement, keyed by job name.
+SUBJECT_EVENT_TIMELINE = (
+    f"WITH r AS (SELECT {_SIX}, count(*)::BIGINT AS copies, {_date('onset_date')} AS d FROM ae_processed GROUP BY ALL) "
+    f"SELECT {_SIX}, copies, CASE WHEN d IS NOT NULL THEN row_number() OVER w END::INTEGER AS event_no, "
+    "(d - lag(d) OVER w)::INTEGER AS days_since_previous FROM r "
+    "WINDOW w AS (PARTITION BY study_id, subject_id, d IS NULL ORDER BY onset_date, adverse_event, severity, report_date)"
+)
+
+SAFETY_SIGNALS = (
+    f"WITH c AS (SELECT study_id, {_TERM} AS term, count(*) AS n FROM ae_processed GROUP BY ALL) "
+    "SELECT c.study_id, c.term, c.n::BIGINT AS reports, (t.n - c.n)::BIGINT AS other_reports, "
+    "CASE WHEN t.n > c.n THEN (c.n / s.n) / ((t.n - c.n) / ((SELECT count(*) FROM ae_processed) - s.n)) END AS reporting_ratio "
+    "FROM c JOIN (SELECT term, sum(n) AS n FROM c GROUP BY 1) t ON t.term = c.term "
+    "JOIN (SELECT study_id, sum(n) AS n FROM c GROUP BY 1) s ON s.study_id = c.study_id"
+)
+
+_SOUND = {
+    f: f"NOT ({' OR '.join([_blank(f), *bad])})"
+    for f, bad in {
+        "subject_id": [_SUBJECT_BAD], "study_id": [], "adverse_event": [], "severity": [_SEVERITY_BAD],
+        "onset_date": [_ONSET_BAD], "report_date": [_REPORT_BAD, _ORDER_BAD],
+    }.items()
+}
+REJECTED_REPORT_FOLLOWUP = (
+    "WITH q AS (SELECT row_number() OVER () AS i, *, "
+    + ", ".join(f"{sound} AS ok_{f}" for f, sound in _SOUND.items())
+    + " FROM ae_quarantine), a AS (SELECT q.i, min(p.ingestion_timestamp) AS answered_at FROM q JOIN ae_processed p "
+    "ON q.subject_id = p.subject_id AND q.study_id = p.study_id AND ok_subject_id AND ok_study_id "
+    "AND p.ingestion_timestamp > q.ingestion_timestamp "
+    + "".join(f"AND (NOT ok_{f} OR q.{f} = p.{f}) " for f in _FIELDS[2:])
+    + f"GROUP BY 1) SELECT {_SIX}, validation_error, ingestion_timestamp, answered_at FROM q LEFT JOIN a USING (i)"
+)
+
+LATE_SERIOUS_REPORTS_BY_SITE = (
+    "WITH loaded AS (SELECT upload_id, nullif(regexp_extract(file_key, '^raw/adverse_events/([^/]+)/', 1), '') AS site "
+    "FROM landed_files WHERE list_has_all(string_split(coalesce(header, ''), ','), "
+    "['subject_id', 'study_id', 'adverse_event', 'severity', 'onset_date', 'report_date'])) "
+    f"SELECT site, count(*)::BIGINT AS serious_events, count_if({_LAG} > 15)::BIGINT AS late_events, "
+    f"count_if({_LAG} > 15) / count(*) AS late_share FROM ae_landed JOIN loaded USING (upload_id) "
+    f"WHERE severity IN ('SEVERE', 'LIFE_THREATENING') AND {VALIDATION_ERROR} IS NULL GROUP BY site"
+)
+
+LOAD_RUN_SUMMARY = (
+    f"WITH {_RUNS}, entries AS (SELECT DISTINCT * FROM load_log), "
+    "run_ids AS (SELECT job_run_id FROM runs UNION SELECT job_run_id FROM entries), "
+    "s AS (SELECT job_run_id, "
+    + ", ".join(
+        f"coalesce(sum(records) FILTER (step = '{step}'), 0)::BIGINT AS {name}"
+        for step, name in [("read", "r"), ("write_processed", "p"), ("write_quarantine", "q")]
+    )
+    + " FROM run_ids LEFT JOIN entries USING (job_run_id) GROUP BY 1) "
+    "SELECT job_run_id, object_key, final_state, r AS records_read, p AS written_processed, q AS written_quarantine, "
+    "coalesce(final_state = 'SUCCEEDED', false) AND p = 0 AND q = 0 AS wrote_nothing "
+    "FROM s LEFT JOIN runs USING (job_run_id) WHERE job_run_id IS NOT NULL"
+)
+
+CATALOG_REFRESH_LAG = (
+    f"WITH {_RUNS}, c AS (SELECT DISTINCT event_time AS t, state FROM pipeline_events WHERE source = 'crawler' "
+    "AND detail_type = 'Crawler State Change' AND job_name = 'ae-processed-crawler'), "
+    "ends AS (SELECT s.t AS started, min(e.t) AS ended FROM c s JOIN c e ON e.t > s.t AND e.state IN ('Succeeded', 'Failed') "
+    "WHERE s.state = 'Started' GROUP BY 1), "
+    "good AS (SELECT ends.* FROM ends JOIN c ON c.t = ended AND c.state = 'Succeeded'), "
+    "v AS (SELECT job_run_id, object_key, ended_at, (SELECT min(ended) FROM good WHERE started >= ended_at) AS visible_at "
+    "FROM runs WHERE final_state = 'SUCCEEDED') "
+    "SELECT *, (epoch_us(visible_at) - epoch_us(ended_at)) / 1e6 AS wait_seconds FROM v"
+)
+
 BY_JOB: dict[str, str] = {
     "validate_records": VALIDATE_RECORDS,
     "valid_records": VALID_RECORDS,
@@ -536,4 +602,10 @@ BY_JOB: dict[str, str] = {
     "fix_chain_closure": FIX_CHAIN_CLOSURE,
     "reprocess_quarantine": REPROCESS_QUARANTINE,
     "fix_coverage": FIX_COVERAGE,
+    "subject_event_timeline": SUBJECT_EVENT_TIMELINE,
+    "safety_signals": SAFETY_SIGNALS,
+    "rejected_report_followup": REJECTED_REPORT_FOLLOWUP,
+    "late_serious_reports_by_site": LATE_SERIOUS_REPORTS_BY_SITE,
+    "load_run_summary": LOAD_RUN_SUMMARY,
+    "catalog_refresh_lag": CATALOG_REFRESH_LAG,
 }

@@ -360,3 +360,30 @@ def site_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quarantine_backlog(_quarantine(spark, tables_dir))
+
+
+# --- follow-up and safety review ----------------------------------------------
+
+
+def subject_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.subject_event_timeline(_processed(spark, tables_dir))
+
+
+def safety_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.safety_signals(_processed(spark, tables_dir))
+
+
+def rejected_report_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.rejected_report_followup(_quarantine(spark, tables_dir), _processed(spark, tables_dir))
+
+
+def late_serious_reports_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.late_serious_reports_by_site(_files(spark, tables_dir), _landed(spark, tables_dir), max_days=15)
+
+
+def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.load_run_summary(read_table(spark, tables_dir, "load_log"), _events(spark, tables_dir))
+
+
+def catalog_refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.catalog_refresh_lag(_events(spark, tables_dir))

@@ -1,15 +1,16 @@
 """Operations over the trigger's event log: load runs, dispatch and reconciliation.
 
-Events can be delivered twice (identical rows) and arrive late, so every job
-first keeps one row per event_id and orders by event time, never by arrival.
+Events can be delivered twice (identical rows) and arrive late. Jobs order them by
+event time, never by arrival. Copies are removed only where they would count twice;
+earliest, latest and as-of values are the same with them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.operators.asof import asof_last
+from zonekit.operators.asof import asof_last, asof_next
 
 LOAD_JOB = "ae-validate-load"
 CRAWLER = "ae-processed-crawler"
@@ -30,7 +31,7 @@ def etl_run_outcomes(events: DataFrame, job: str = LOAD_JOB) -> DataFrame:
     A single aggregate per run: the earliest RUNNING event and the latest end
     event are the min and max of (time, id, value) structs, which skip NULLs.
     """
-    ev = distinct_events(events).where(
+    ev = events.where(
         (F.col("source") == "jobs") & (F.col("detail_type") == "Job State Change") & (F.col("job_name") == job)
     )
     running = F.when(
@@ -62,7 +63,7 @@ def trigger_dispatch(
     moment, i.e. its latest state change at or before the event is 'Started'.
     That state is an as-of lookup of crawler events by time.
     """
-    ev = distinct_events(events)
+    ev = distinct_events(events)  # one action per event
     new_object = (
         (F.col("source") == "storage")
         & (F.col("detail_type") == "Object Created")
@@ -83,7 +84,7 @@ def trigger_dispatch(
         F.coalesce(load_done, F.lit(False)).alias("_done"),
         F.lit(0).alias("_k"),
     )
-    crawls = ev.where(
+    crawls = events.where(
         (F.col("detail_type") == "Crawler State Change") & (F.col("job_name") == crawler)
     ).select("event_id", "event_time", "state", F.lit(0).alias("_k"))
     probes = tagged.where(F.col("_done"))
@@ -134,3 +135,68 @@ def unloaded_uploads(files: DataFrame, events: DataFrame, job: str = LOAD_JOB) -
         F.coalesce(F.col("runs"), F.lit(0)).cast("long").alias("runs"),
         F.col("_last.final_state").alias("last_state"),
     )
+
+
+def load_run_summary(log: DataFrame, events: DataFrame, job: str = LOAD_JOB) -> DataFrame:
+    """One line per load run, from its events and its own log: what it read and wrote,
+    and whether it succeeded without writing a row.
+
+    Log entries can be delivered twice and count once. Runs known only to the log have
+    no object and no final state.
+    """
+    def records(step: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("step") == step, F.col("records"))), F.lit(0)).cast("long")
+
+    entries = log.where(F.col("job_run_id").isNotNull()).dropDuplicates(["job_run_id", "entry_id"])
+    logged = entries.groupBy("job_run_id").agg(
+        records("read").alias("records_read"),
+        records("write_processed").alias("written_processed"),
+        records("write_quarantine").alias("written_quarantine"),
+    )
+    runs = etl_run_outcomes(events.where(F.col("job_run_id").isNotNull()), job)
+    sums = ["records_read", "written_processed", "written_quarantine"]
+    both = runs.select("job_run_id", "object_key", "final_state").join(logged, "job_run_id", "full").fillna(0, sums)
+    wrote_nothing = (F.col("written_processed") == 0) & (F.col("written_quarantine") == 0)
+    succeeded = F.coalesce(F.col("final_state") == "SUCCEEDED", F.lit(False))
+    return both.select("job_run_id", "object_key", "final_state", *sums, (succeeded & wrote_nothing).alias("wrote_nothing"))
+
+
+def catalog_refresh_lag(events: DataFrame, job: str = LOAD_JOB, crawler: str = CRAWLER) -> DataFrame:
+    """Per successful load, when a crawl that started afterwards first made its data
+    visible to SQL, and the seconds it waited (both NULL while it still waits).
+
+    Two as-of lookups: the end of each crawl is the first end event after its start,
+    and the later of two crawls never ends first, so the first successful crawl that
+    starts after a load is also the first to end.
+    """
+    changes = events.where(
+        (F.col("source") == "crawler") & (F.col("detail_type") == "Crawler State Change") & (F.col("job_name") == crawler)
+    )
+    starts = changes.where(F.col("state") == "Started").select(
+        F.lit(0).alias("_k"), F.col("event_time").alias("started_at"),
+        (F.col("event_time") + F.expr("interval 1 microsecond")).alias("_after"),
+    )
+    succeeded = F.col("state") == "Succeeded"
+    ends = changes.where(F.col("state").isin("Succeeded", "Failed")).select(
+        F.lit(0).alias("_k"), "event_time", succeeded.cast("long").alias("_order"),
+        F.when(succeeded, F.unix_micros("event_time")).alias("_visible"),
+    )
+    crawls = asof_next(
+        starts, ends, by=["_k"], probe_time="_after", fact_time="event_time",
+        fact_order="_order", value="_visible", out="_end",
+    ).where(F.col("_end").isNotNull())
+    loads = etl_run_outcomes(events, job).where(F.col("final_state") == "SUCCEEDED").select(
+        "job_run_id", "object_key", "ended_at", F.lit(0).alias("_k")
+    )
+    seen = asof_next(
+        loads, crawls.withColumn("_order", F.lit(0)), by=["_k"], probe_time="ended_at", fact_time="started_at",
+        fact_order="_order", value="_end", out="_end",
+    )
+    visible = F.col("_end").cast("long")
+    return seen.select(
+        "job_run_id",
+        "object_key",
+        "ended_at",
+        F.timestamp_micros(visible).alias("visible_at"),
+        ((visible - F.unix_micros("ended_at")) / F.lit(1e6)).alias("wait_seconds"),
+    )

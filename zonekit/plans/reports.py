@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.functions.dates import parse_iso_date
@@ -317,3 +317,73 @@ def quarantine_backlog(quarantine: DataFrame) -> DataFrame:
         F.min(TS).alias("oldest_ingestion"),
         F.max(TS).alias("newest_ingestion"),
     )
+
+
+def subject_event_timeline(processed: DataFrame) -> DataFrame:
+    """Each subject's distinct reports in onset order, with the days since the one before.
+
+    Reports stored several times are one report with that many copies. Those without a
+    real onset date have no place in the order. Rows are dealt out by subject once,
+    which serves both the removal of copies and the numbering.
+    """
+    subject = ("study_id", "subject_id")
+    reports = processed.select(*FIELDS).repartition(*subject).groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    reports = reports.withColumn("_onset", parse_iso_date(F.col("onset_date")))
+    dated = F.col("_onset").isNotNull()
+    order = Window.partitionBy(*subject, dated).orderBy("onset_date", "adverse_event", "severity", "report_date")
+    return reports.select(
+        *FIELDS,
+        "copies",
+        F.when(dated, F.row_number().over(order)).alias("event_no"),
+        F.datediff("_onset", F.lag("_onset").over(order)).alias("days_since_previous"),
+    )
+
+
+def safety_signals(processed: DataFrame) -> DataFrame:
+    """Per study and event term, how often the study reports it compared with all
+    other studies (the proportional reporting ratio; NULL if no other study has it).
+
+    All figures derive from one count per (study, term).
+    """
+    counts = (
+        processed.select("study_id", normalised_term(F.col("adverse_event")).alias("term"))
+        .groupBy("study_id", "term").agg(F.count(F.lit(1)).alias("reports"))
+    )
+    studies = counts.groupBy("study_id").agg(F.sum("reports").alias("_study"))
+    everything = studies.agg(F.sum("_study")).scalar()
+    other = F.sum("reports").over(Window.partitionBy("term")) - F.col("reports")
+    compared = counts.withColumn("other_reports", other).join(studies.withColumn("_all", everything), "study_id")
+    share, other_share = F.col("reports") / F.col("_study"), F.col("other_reports") / (F.col("_all") - F.col("_study"))
+    ratio = F.when(F.col("other_reports") > 0, share / other_share)
+    return compared.select("study_id", "term", "reports", "other_reports", ratio.alias("reporting_ratio"))
+
+
+def rejected_report_followup(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
+    """Every quarantined row with the time at which it came back corrected, if it did.
+
+    A later processed row answers it when both agree in every field that no rule
+    objects to. Candidates are the reports of the same subject, so rows whose study or
+    subject is in doubt cannot be followed up. Equal rows are looked up once.
+    """
+    rules = adverse_event_rules()
+    columns = [*FIELDS, "validation_error", TS]
+    rejected = quarantine.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    prepared, helpers = R.with_rule_inputs(rejected, rules)
+    for field in FIELDS:
+        faults = [r.fails for r in rules if r.column == field]
+        prepared = prepared.withColumn(f"_sound_{field}", ~F.array_contains(F.array(*faults), True))
+    known = F.col("_sound_subject_id") & F.col("_sound_study_id")
+    judged = prepared.drop(*helpers)
+
+    stored = processed.groupBy(*FIELDS, TS).agg(F.lit(1).alias("_one")).alias("p")
+    same = [~F.col(f"_sound_{f}") | (F.col(f"q.{f}") == F.col(f"p.{f}")) for f in FIELDS if f not in ("subject_id", "study_id")]
+    match = (F.col("q.study_id") == F.col("p.study_id")) & (F.col("q.subject_id") == F.col("p.subject_id"))
+    for condition in [F.col(f"p.{TS}") > F.col(f"q.{TS}"), *same]:
+        match = match & condition
+    answered = (
+        judged.where(known).alias("q").join(stored, match, "left")
+        .groupBy(*[F.col(f"q.{c}") for c in columns], "_copies").agg(F.min(f"p.{TS}").alias("answered_at"))
+    )
+    lost = judged.where(~known).select(*columns, "_copies", F.lit(None).cast("timestamp").alias("answered_at"))
+    rows = answered.unionByName(lost)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")

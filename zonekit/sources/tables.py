@@ -37,6 +37,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("detail_type", _S), ("bucket", _S), ("object_key", _S), ("object_size", _L),
         ("job_name", _S), ("job_run_id", _S), ("state", _S),
     ),
+    # What load runs logged about their steps.
+    "load_log": _struct(
+        ("entry_id", _L), ("logged_at", _TS), ("job_run_id", _S), ("step", _S), ("records", _L),
+    ),
     # Processed zone: valid rows; study_id is the partition column and comes last.
     "ae_processed": _struct(
         ("subject_id", _S), ("adverse_event", _S), ("severity", _S), ("onset_date", _S),
