@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from zonekit.llm import text_arrays as A
 from zonekit.llm.tables import documents, fold, stored
-from zonekit.operators.sampling import sample_per_group
 
 NGRAM = 4
 SLOT_BITS = 20
@@ -96,13 +95,16 @@ def _counted_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, min_count: int = 3, min_ratio: float = 0.3) -> LanguageModel:
-    """Learn from up to ``per_language`` random texts of each language.
+    """Learn from about ``per_language`` texts of each language, picked by a hash of their
+    id; from all of them where a language has no more.
 
     An n-gram belongs to a language that holds it at least ``min_count`` times, and at
     least ``min_ratio`` times as often per n-gram as the language that uses it most."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = stored(sample_per_group(known.select("doc_id", "lang"), ["lang"], per_language), "language-sample")
-    sample = known.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # a bounded number per language
+    shares = [(r.lang, per_language / r.n) for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()]
+    shares = docs.sparkSession.createDataFrame(shares, "lang string, share double")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(place < F.col("share"))
     counts = stored(
         sample.select("lang", "text").mapInArrow(_counted_ngrams, "lang string, ngram long, n long")
         .groupBy("lang", "ngram").agg(F.sum("n").alias("n")),
