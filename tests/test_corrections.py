@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -44,21 +45,35 @@ def test_reprocess_and_coverage(spark, small_dir):
     assert cov.agg(F.sum("record_count")).first()[0] == q.count()
 
 
-def test_release_moves_rows_once(spark, small_dir):
+@pytest.mark.parametrize("stop_at_move", [None, 1, 2, 3])
+def test_release_moves_rows_once(spark, small_dir, monkeypatch, stop_at_move):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    Z.write_processed(read_table(spark, small_dir, "ae_processed"), f"{work}/p")
-    Z.write_quarantine(read_table(spark, small_dir, "ae_quarantine"), f"{work}/q1")
+    p, q = f"{work}/p", f"{work}/q"
+    Z.write_processed(read_table(spark, small_dir, "ae_processed"), p)
+    Z.write_quarantine(read_table(spark, small_dir, "ae_quarantine").withColumn("site_notes", F.lit("note")), q)
     fixes = read_table(spark, small_dir, "value_fixes")
-    before_p = Z.read_processed(spark, f"{work}/p").count()
-    before_q = Z.read_quarantine(spark, f"{work}/q1")
-    released = C.release_quarantine(spark, f"{work}/q1", f"{work}/p", fixes, f"{work}/q2", f"{work}/s1")
+    before_p = Z.read_processed(spark, p).count()
+    before_q = spark.createDataFrame(spark.read.parquet(q).collect(), spark.read.parquet(q).schema)
+    moves, move = [], C.move_files
+
+    def stopping_move(*args):
+        moves.append(args)
+        if len(moves) == stop_at_move:
+            raise InterruptedError
+        move(*args)
+
+    monkeypatch.setattr(C, "move_files", stopping_move)
+    if stop_at_move:
+        with pytest.raises(InterruptedError):
+            C.release_quarantine(spark, q, p, fixes, f"{work}/s1")
+    released = C.release_quarantine(spark, q, p, fixes, f"{work}/s1")
     n = released.count()
     expected = C.reprocess_quarantine(before_q, fixes).where(F.col("validation_error").isNull()).count()
     assert n == expected > 0
-    after_q = Z.read_quarantine(spark, f"{work}/q2")
-    assert after_q.count() == before_q.count() - n
-    assert after_q.exceptAll(before_q).count() == 0
-    assert Z.read_processed(spark, f"{work}/p").count() == before_p + n
-    again = C.release_quarantine(spark, f"{work}/q2", f"{work}/p", fixes, f"{work}/q3", f"{work}/s2")
-    assert again.count() == 0
-    assert Z.read_processed(spark, f"{work}/p").count() == before_p + n
+    for staging in ("s1", "s2"):  # neither a repeated nor a new run changes a zone
+        after_q = spark.read.parquet(q)
+        assert after_q.columns == before_q.columns
+        assert after_q.count() == before_q.count() - n
+        assert after_q.exceptAll(before_q).count() == 0
+        assert Z.read_processed(spark, p).count() == before_p + n
+        C.release_quarantine(spark, q, p, fixes, f"{work}/{staging}")

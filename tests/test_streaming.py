@@ -9,6 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from zonekit.plans import jobs
 from zonekit.plans import reports as Q
+from zonekit.plans.adverse_events import FIELDS
 from zonekit.plans.ingest import Zones
 from zonekit.sources import zones as Z
 from zonekit.sources.tables import read_table, stream_table
@@ -146,3 +147,27 @@ def test_unfinished_snapshots_are_passed_over(spark):
     write(df, 1)
     write(df, 1)
     assert C.latest_snapshot(spark, work, SJ.SEVERITY_SCHEMA).count() == 1
+
+
+def test_raw_files_load_when_they_appear(spark):
+    # made-up reports
+    row = "SUB-00001,S1,Rash,MILD,2024-01-02,2024-01-03"
+    folder, work = fresh(), fresh()
+    zones = Zones(f"{work}/p", f"{work}/q")
+    steps = [
+        {"a b%20[1].csv": f"{','.join(FIELDS)}\n{row}\n{row.replace('MILD', 'bad')}\n", "empty.csv": ""},
+        {"later*.csv": f",{','.join(FIELDS)}\nx,{row}\n", "other.csv": "subject_id\nSUB-00002\n", "head.csv": ",".join(FIELDS)},
+        {},
+    ]
+    for files in steps:
+        for name, text in files.items():
+            with open(f"{folder}/{name}", "w") as f:
+                f.write(text)
+        I.ingest_folder_on_arrival(spark, folder, zones, f"{work}/ck", f"{work}/runs").awaitTermination()
+    report = I.folder_report(spark, folder, f"{work}/runs").collect()
+    assert sorted(tuple(r)[1:] for r in report if r.status != "failed") == [
+        ("empty", 0, 0, 0), ("empty", 0, 0, 0), ("loaded", 1, 1, 0), ("loaded", 2, 1, 1)
+    ]
+    assert [r.file_path.rsplit("/", 1)[1] for r in report if r.status == "failed"] == ["other.csv"]
+    assert Z.read_processed(spark, zones.processed_path).count() == 2
+    assert Z.read_quarantine(spark, zones.quarantine_path).count() == 1

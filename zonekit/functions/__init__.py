@@ -1,6 +1,6 @@
 """Column expressions shared by the rules and reports."""
 
-from zonekit.functions.dates import ISO_DATE_SHAPE, day_diff, parse_iso_date
+from zonekit.functions.dates import ISO_DATE_SHAPE, parse_iso_date
 from zonekit.functions.numbers import percent_half_up
 from zonekit.functions.text import (
     BLANK_PATTERN,
@@ -20,7 +20,6 @@ __all__ = [
     "WHITESPACE_CLASS",
     "canonical_code",
     "csv_field",
-    "day_diff",
     "is_blank",
     "is_present",
     "normalised_term",

@@ -19,8 +19,3 @@ def parse_iso_date(c: Column) -> Column:
     """
     ok = c.rlike(ISO_DATE_SHAPE) & ~c.startswith("0000")
     return F.when(ok, F.try_to_date(c, "yyyy-MM-dd"))
-
-
-def day_diff(end: Column, start: Column) -> Column:
-    """Whole days from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.datediff(end, start)

@@ -112,12 +112,14 @@ def validate(df: DataFrame, rules: Sequence[Rule], output: str = "validation_err
     return prepared.withColumn(output, error_text(rules)).drop(*helpers)
 
 
-def split(df: DataFrame, rules: Sequence[Rule], output: str = "validation_error") -> tuple[DataFrame, DataFrame]:
-    """(valid rows without the error column, invalid rows with it): exact complements."""
-    checked = validate(df, rules, output)
-    valid = checked.where(F.col(output).isNull()).drop(output)
-    invalid = checked.where(F.col(output).isNotNull())
-    return valid, invalid
+def rejected(df: DataFrame, rules: Sequence[Rule], output: str = "validation_error") -> DataFrame:
+    """The rows that fail any rule, with the joined failure messages in ``output``.
+
+    A plain filter on ``output`` would be moved below the helper columns, which then
+    are computed again for each check that reads them. An explode of no or one text stays.
+    """
+    prepared, helpers = _with_derived(df, rules)
+    return prepared.withColumn(output, F.explode(F.array_compact(F.array(error_text(rules))))).drop(*helpers)
 
 
 def failures(rules: Sequence[Rule]) -> Column:

@@ -85,8 +85,7 @@ def _complete(files: DataFrame) -> DataFrame:
 def site_rejections(files: DataFrame, landed: DataFrame) -> DataFrame:
     """Every failing landed line of a loaded upload, with its site, file and reasons."""
     keys = _complete(files).select("upload_id", "file_key", site_of(F.col("file_key")).alias("site"))
-    checked = R.validate(landed.select(*KEY, *FIELDS), adverse_event_rules())
-    bad = checked.where(F.col("validation_error").isNotNull())
+    bad = R.rejected(landed.select(*KEY, *FIELDS), adverse_event_rules())
     return bad.join(keys, "upload_id").select("site", "file_key", "upload_id", "line_no", "validation_error")
 
 

@@ -2,16 +2,15 @@
 
 Corrections come from a fix table (column_name, bad_value, good_value) whose
 chains are resolved once (see :mod:`zonekit.operators.fix_chains`). Applying
-them is one equality lookup per field against the resolved table, which is
-broadcast when its size is within a checked bound.
+them is one equality lookup per field against the resolved table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from zonekit.operators.fix_chains import resolve_chains
 from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
 from zonekit.plans.ingest import run_timestamp
 from zonekit.sources import zones as Z
+from zonekit.sources.fs import data_files, exists, move_files
 
 TS = "ingestion_timestamp"
 
@@ -71,39 +71,41 @@ def release_quarantine(
     quarantine_path: str,
     processed_path: str,
     fixes: DataFrame,
-    next_quarantine_path: str,
     staging_path: str,
     at: dt.datetime | None = None,
 ) -> DataFrame:
     """Move rows that pass after correction from the quarantine into the processed zone.
 
-    The decision is taken once over a snapshot: corrected and original values
-    with a release flag are written to ``staging_path``, and both writes read
-    that snapshot. The rows that stay are written unchanged to
-    ``next_quarantine_path`` (the new location of the quarantine zone) before
-    the released rows are appended to the processed zone with stamp ``at``.
-    When nothing passes, nothing is written. Returns the released rows.
+    Released and remaining rows are first written below ``staging_path``. Then the
+    quarantine's files move to ``<staging_path>/replaced``, where they can be inspected
+    or purged, and the staged files move into the zones. Remaining rows keep all their
+    columns. A run that stopped is completed by repeating it with the same
+    ``staging_path``; each new run needs a new one. If a load adds to the quarantine
+    before the move, the run stops with an error and changes nothing. Returns the
+    released rows, stamped ``at``.
     """
-    at = run_timestamp(at)
-    stored = Z.read_quarantine(spark, quarantine_path)
-    extra = [c for c in stored.columns if c not in (*FIELDS, "validation_error", TS)]
-    corrected = apply_fixes(stored, fix_chain_closure(fixes), keep_original=True)
-    decided = R.validate(corrected, adverse_event_rules(), "_error").withColumn(
-        "_released", F.col("_error").isNull()
-    ).drop("_error")
-    decided.write.mode("errorifexists").parquet(staging_path)
-    snapshot = spark.read.parquet(staging_path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        released = snapshot.where(F.col("_released")).select(*FIELDS, F.lit(at).cast("timestamp").alias(TS))
+    marker = f"{staging_path}/ready"
+    if not exists(spark, f"{marker}/_SUCCESS"):
+        at = run_timestamp(at)
+        folder = f"{staging_path}/{uuid.uuid4().hex}"
+        replaced = data_files(spark, quarantine_path)
+        stored = Z.read_zone(spark, quarantine_path, Z.quarantine_schema(), merge_schema=True)
+        corrected = apply_fixes(stored, fix_chain_closure(fixes), keep_original=True)
+        R.validate(corrected, adverse_event_rules(), "_error").write.parquet(f"{folder}/decided")
+        decided = spark.read.parquet(f"{folder}/decided")
+        released = decided.where(F.col("_error").isNull()).select(*FIELDS, F.lit(at).cast("timestamp").alias(TS))
         if released.isEmpty():
             return released
-        kept = snapshot.where(~F.col("_released")).select(
-            *[F.col(f"_orig_{c}").alias(c) for c in FIELDS], *extra, "validation_error", TS
-        )
-        Z.write_quarantine(kept, next_quarantine_path)
-        Z.write_processed(released.select(*[f for f in FIELDS if f != "study_id"], TS, "study_id"), processed_path)
-        return spark.read.parquet(staging_path).where(F.col("_released")).select(
-            *FIELDS, F.lit(at).cast("timestamp").alias(TS)
-        )
-    finally:
-        snapshot.unpersist()
+        Z.write_processed(released, f"{folder}/processed")
+        kept = [F.col(f"_orig_{c}").alias(c) if c in FIELDS else F.col(c) for c in stored.columns]
+        Z.write_quarantine(decided.where(F.col("_error").isNotNull()).select(*kept), f"{folder}/quarantine")
+        released.write.parquet(f"{folder}/released")
+        if data_files(spark, quarantine_path) != replaced:
+            raise RuntimeError(f"{quarantine_path} changed during the release; run it again")
+        plan = spark.createDataFrame([(folder, replaced)], "folder string, replaced array<string>")
+        plan.coalesce(1).write.mode("append").parquet(marker)
+    folder, replaced = spark.read.parquet(marker).first()
+    move_files(spark, quarantine_path, f"{staging_path}/replaced", replaced)
+    move_files(spark, f"{folder}/quarantine", quarantine_path)
+    move_files(spark, f"{folder}/processed", processed_path)
+    return spark.read.parquet(f"{folder}/released")

@@ -425,8 +425,11 @@ LOAD_ONE_UPLOAD = _load_report(
 
 LANDED_CSV_SCAN = (
     "SELECT upload_id, line_no, "
-    + ", ".join(f"nullif({c}, '') AS {c}" for c in [*_FIELDS, "patient_name"])
-    + " FROM ae_landed WHERE upload_id IN (SELECT upload_id FROM landed_files WHERE header IS NOT NULL)"
+    + ", ".join(
+        f"CASE WHEN list_contains(string_split(coalesce(header, '{','.join(_FIELDS)}'), ','), '{c}') THEN nullif({c}, '') END AS {c}"
+        for c in [*_FIELDS, "patient_name"]
+    )
+    + " FROM ae_landed JOIN landed_files USING (upload_id)"
 )
 
 COLUMN_ALLOW_LIST = (

@@ -37,8 +37,7 @@ def valid_records(landed: DataFrame) -> DataFrame:
 
 def invalid_records(landed: DataFrame) -> DataFrame:
     """Landed rows that fail any rule, raw values and every reason."""
-    checked = validate_records(landed.select(*KEY, *FIELDS))
-    return checked.where(F.col("validation_error").isNotNull())
+    return R.rejected(landed.select(*KEY, *FIELDS), adverse_event_rules())
 
 
 def missing_field_check(landed: DataFrame) -> DataFrame:

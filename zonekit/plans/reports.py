@@ -283,8 +283,7 @@ def pii_audit(processed: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def processed_revalidation(processed: DataFrame) -> DataFrame:
     """Stored valid rows that today's rules would reject, with the reasons."""
-    checked = R.validate(processed.select(*FIELDS, TS), adverse_event_rules())
-    return checked.where(F.col("validation_error").isNotNull())
+    return R.rejected(processed.select(*FIELDS, TS), adverse_event_rules())
 
 
 def invalid_value_profile(quarantine: DataFrame, fixes: DataFrame) -> DataFrame:

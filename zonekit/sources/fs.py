@@ -21,21 +21,29 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files below ``source`` to the same places below ``target``.
-
-    File names are unique, so a move that stopped half-way can simply be repeated."""
-    if not exists(spark, source):
-        return
-    fs, root = _fs_path(spark, source)
-    root = fs.makeQualified(root).toString()
-    found, listing = [], fs.listFiles(_fs_path(spark, source)[1], True)
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Where the data files below ``folder`` lie, as sorted paths that start behind it."""
+    if not exists(spark, folder):
+        return []
+    fs, root = _fs_path(spark, folder)
+    start = len(fs.makeQualified(root).toString())
+    found, listing = [], fs.listFiles(root, True)
     while listing.hasNext():
         path = listing.next().getPath()
         if not path.getName().startswith(("_", ".")):
-            found.append(path)
-    for path in found:
-        _, to = _fs_path(spark, f"{target}{path.toString()[len(root):]}")
+            found.append(path.toString()[start:])
+    return sorted(found)
+
+
+def move_files(spark: SparkSession, source: str, target: str, places: list[str] | None = None) -> None:
+    """Move the data files below ``source`` (or those of them at ``places``) to the same
+    places below ``target``.
+
+    File names are unique, so a move that stopped half-way can simply be repeated."""
+    present = data_files(spark, source)
+    for place in present if places is None else sorted(set(places) & set(present)):
+        fs, path = _fs_path(spark, f"{source}{place}")
+        _, to = _fs_path(spark, f"{target}{place}")
         fs.mkdirs(to.getParent())
         if not fs.rename(path, to):
             raise OSError(f"could not move {path.toString()} to {to.toString()}")
