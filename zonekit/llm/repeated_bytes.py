@@ -19,7 +19,6 @@ are repeated texts, so they lose their bytes.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
