@@ -13,6 +13,7 @@ import pytest
 
 from tests.llm.rows import ODD, frame, prose
 from zonekit.llm import fuzzy_lexicon, hidden_markov, language_filters, toxicity
+from zonekit.llm import text_arrays as A
 
 
 def _distance(a: str, b: str) -> int:
@@ -100,13 +101,22 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert math.isclose(hidden_markov.log10_likelihoods(model, pa.array([long.tobytes()], pa.binary()))[0], log, rel_tol=1e-6)
 
 
+def test_numbered_words_are_the_most_frequent_of_all_texts(spark):
+    # Made-up texts, more than 20,000: each has the common word, one in 200 the other one twice.
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('common w', id, if(id % 200 = 0, ' other other', '')) AS text")
+    found = hidden_markov.frequent_words(texts.union(texts.selectExpr("doc_id", "concat('w', doc_id) AS text").where("doc_id = 29999")), 30_002)
+    chunk = next(A.chunks(pa.array(["common other w29999"])))
+    assert found[:3].tolist() == A.word_hashes(chunk, A.words(chunk)).tolist()
+    assert len(found) == 30_002
+
+
 def test_base_scores_equal_plain_counts(spark):
     texts = [*ODD, *((i, prose(i % 20, 30)) for i in range(60)), (70, "Some WORDS some")]
     docs = frame(spark, texts).selectExpr("doc_id", "text", "coalesce(doc_id % 4 <> 1, true) AS train")
     counts = Counter(w for i, t in texts if i is None or i % 4 != 1 for w in _words(t))
     n, v = sum(counts.values()), len(counts)
     expected = Counter((i, len(_words(t)), round(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in _words(t)), 6)) for i, t in texts)
-    rows = hidden_markov.score_texts(docs, sample=10).collect()
+    rows = hidden_markov.score_texts(docs, numbered=10).collect()
     assert Counter((r.doc_id, r.n_tokens, round(r.base_score, 6)) for r in rows) == expected
     assert all(r.train_tokens == n and r.score < 0 for r in rows)
 

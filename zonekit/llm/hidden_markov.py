@@ -7,8 +7,8 @@ transitions and emissions in every partition; Spark adds them up. A text's likel
 is computed exactly: the forward recursion runs over all pieces of all texts at once and
 multiplies the pieces of each text.
 
-Counts of words cover all training documents. Which words are numbered is decided on a
-bounded sample and changes no count. Words are compared without regard to the case of
+Counts of words cover all training documents, also those that decide which words are
+numbered. Words are compared without regard to the case of
 A-Z. NULL and empty texts hold one token, their end. Each row is scored by itself.
 """
 
@@ -32,7 +32,6 @@ CLASSES = 4096
 STATES = 4
 ROUNDS = 4
 PIECE = 64
-SAMPLE = 20_000
 BATCH_PIECES = 8192
 
 
@@ -51,11 +50,9 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def frequent_words(docs: DataFrame, n: int = NUMBERED, sample: int = SAMPLE) -> np.ndarray:
-    """Hashes of the ``n`` most frequent words of ``sample`` documents, most frequent first."""
-    ids = docs.where(F.col("text").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.join(F.broadcast(ids.distinct()), "doc_id").select("text")  # at most ``sample`` ids
-    counts = texts.mapInArrow(_counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def frequent_words(docs: DataFrame, n: int = NUMBERED) -> np.ndarray:
+    """Hashes of the ``n`` most frequent words of all texts, most frequent first."""
+    counts = docs.select("text").mapInArrow(_counted_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), "word").limit(n).toArrow()["word"].to_numpy().view(np.uint64)
 
 
@@ -229,12 +226,13 @@ def unnumbered_words(encoded: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_texts(docs: DataFrame, numbered: int = NUMBERED) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, train), learning from rows with ``train``.
+    The ``numbered`` most frequent words have numbers.
 
     Returns doc_id, train, n_tokens, n_known, train_tokens, base_score (independent
     words) and score (the hidden Markov model), both as log10 of the text's probability."""
-    encoded = stored(encode(docs, frequent_words(docs.where("train"), sample=sample)), "numbered-texts")
+    encoded = stored(encode(docs, frequent_words(docs.where("train"), numbered)), "numbered-texts")
     rare = stored(unnumbered_words(encoded), "unnumbered-words")
     added = encoded.where("train").select("numbers").mapInArrow(_number_counts, "number long, n long")
     added = added.groupBy("number").agg(F.sum("n").alias("n")).toArrow()  # at most 65536 rows
