@@ -101,6 +101,27 @@ def test_forward_recursion_equals_the_sum_over_all_paths():
     assert math.isclose(hidden_markov.log10_likelihoods(model, pa.array([long.tobytes()], pa.binary()))[0], log, rel_tol=1e-6)
 
 
+def test_expected_counts_cover_texts_longer_than_a_piece():
+    r = np.random.default_rng(3)
+    model = hidden_markov.Model(r.dirichlet([1, 1]), r.dirichlet([1, 1], 2), r.dirichlet([1] * 5, 2))
+    texts = [r.integers(0, 5, n).astype(np.uint16) for n in (1, 64, 65, 200, 3, 128)]
+    starts, steps, emissions = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 5))
+    for text in texts:
+        ahead, back = [model.start * model.emit[:, text[0]]], [np.ones(2)]
+        for w in text[1:]:
+            ahead.append(ahead[-1] @ model.step * model.emit[:, w])
+        for w in text[:0:-1]:
+            back.insert(0, model.step @ (model.emit[:, w] * back[0]))
+        p = ahead[-1].sum()
+        starts += ahead[0] * back[0] / p
+        for t, w in enumerate(text):
+            emissions[:, w] += ahead[t] * back[t] / p
+            if t:
+                steps += np.outer(ahead[t - 1], model.emit[:, w] * back[t]) * model.step / p
+    found = hidden_markov.expected_counts(model, pa.array([t.tobytes() for t in texts], pa.binary()))
+    assert np.allclose(found, np.concatenate([x.ravel() for x in (starts, steps, emissions)]))
+
+
 def test_numbered_words_are_the_most_frequent_of_all_texts(spark):
     # Made-up texts, more than 20,000: each has the common word, one in 200 the other one twice.
     texts = spark.range(30_000).selectExpr("id AS doc_id", "concat('common w', id, if(id % 200 = 0, ' other other', '')) AS text")

@@ -106,37 +106,90 @@ def _pieces(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return out, length, text
 
 
-def _expected(model: Model, numbers: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, transitions and emissions of pieces, by forward and backward recursion."""
+def _products(model: Model, numbers: np.ndarray, length: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix for each piece that takes the states before it to those at its end, and the
+    logarithm of its scale. The ``first`` piece of a text takes the start states."""
+    states = len(model.start)
+    product, scale = np.empty((len(numbers), states, states)), np.zeros(len(numbers))
+    for i in range(0, len(numbers), BATCH_PIECES):
+        part = slice(i, i + BATCH_PIECES)
+        # The first word of a text is emitted in its start state, all others after a step.
+        now = np.where(first[part, None, None], np.eye(states), model.step)
+        classes = np.where(numbers[part] < model.emit.shape[1], numbers[part], RARE)
+        for t in range(PIECE):
+            inside = np.flatnonzero(length[part] > t)
+            seen = model.emit.T[classes[inside, t]]
+            after = now[inside] if t == 0 else (now[inside].reshape(-1, states) @ model.step).reshape(-1, states, states)
+            after = after * seen[:, None, :]
+            size = after.max((1, 2))
+            now[inside] = after / size[:, None, None]
+            scale[i + inside] += np.log10(size)
+        product[part] = now
+    return product, scale
+
+
+def _around(model: Model, numbers: np.ndarray, length: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, how likely the states before it are given the text so far, and how
+    likely each state at its end makes the rest of the text, both up to a factor."""
+    before, after = np.tile(model.start, (len(place), 1)), np.ones((len(place), len(model.start)))
+    product = np.empty((len(place), len(model.start), len(model.start)))
+    several = np.flatnonzero((place > 0) | (np.append(place[1:], 0) > 0))
+    product[several] = _products(model, numbers[several], length[several], place[several] == 0)[0]
+    turns = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])[1:]
+    for at in turns:
+        state = np.einsum("ni,nij->nj", before[at - 1], product[at - 1])
+        before[at] = state / state.sum(1, keepdims=True)
+    for at in reversed(turns):
+        state = np.einsum("nij,nj->ni", product[at], after[at])
+        after[at - 1] = state / state.sum(1, keepdims=True)
+    return before, after
+
+
+def _expected(
+    model: Model, numbers: np.ndarray, length: np.ndarray, first: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, transitions and emissions of pieces, by forward and backward recursion
+    between the states ``before`` and ``after`` them."""
     classes = np.where(numbers < model.emit.shape[1], numbers, RARE)
     inside = np.arange(PIECE) < length[:, None]
     seen = np.where(inside.T[:, :, None], model.emit.T[classes.T], 1.0)
     ahead = np.empty_like(seen)
-    now = model.start * seen[0]
+    now = np.where(first[:, None], model.start, before @ model.step) * seen[0]
     for t in range(PIECE):
         now = now if t == 0 else (now @ model.step) * seen[t]
         now = now / now.sum(1, keepdims=True)
         ahead[t] = now
-    back, starts, steps = np.ones_like(now), None, np.zeros_like(model.step)
+    back, steps = after, np.zeros_like(model.step)
     emissions = np.zeros_like(model.emit)
     for t in range(PIECE - 1, -1, -1):
         share = ahead[t] * back
         share = share / share.sum(1, keepdims=True) * inside[:, t, None]
         for s in range(len(emissions)):
             emissions[s] += np.bincount(classes[:, t], share[:, s], emissions.shape[1])
-        if t == 0:
-            starts = share.sum(0)
-            break
+        left, stepped = (ahead[t - 1], inside[:, t]) if t else (before, ~first)
         right = seen[t] * back
-        scale = np.einsum("ni,ij,nj->n", ahead[t - 1], model.step, right)
-        steps += model.step * ((ahead[t - 1] * (inside[:, t] / scale)[:, None]).T @ right)
+        scale = np.einsum("ni,ij,nj->n", left, model.step, right)
+        steps += model.step * ((left * (stepped / scale)[:, None]).T @ right)
         back = np.where(inside[:, t, None], right @ model.step.T, 1.0)
         back /= back.sum(1, keepdims=True)
-    return starts, steps, emissions
+    return share[first].sum(0), steps, emissions
+
+
+def expected_counts(model: Model, column: pa.Array) -> np.ndarray:
+    """Expected starts, transitions and emissions of whole texts, in one array."""
+    numbers, length, text = _pieces(column)
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    before, after = _around(model, numbers, length, place)
+    total = np.zeros(model.start.size + model.step.size + model.emit.size)
+    for i in range(0, len(numbers), BATCH_PIECES):
+        part = slice(i, i + BATCH_PIECES)
+        counts = _expected(model, numbers[part], length[part], place[part] == 0, before[part], after[part])
+        total += np.concatenate([x.ravel() for x in counts])
+    return total
 
 
 def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch from a fixed random start over all training texts, in pieces."""
+    """Baum-Welch from a fixed random start over all training texts."""
     random = np.random.default_rng(7)
     emit = (class_counts + 0.5) * random.uniform(0.1, 1.9, (states, len(class_counts)))
     # States that last find what sets whole passages apart, such as their language.
@@ -149,10 +202,7 @@ def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, ro
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(sum(sizes))
             for b in batches:
-                numbers, length, _ = _pieces(b["numbers"])
-                for i in range(0, len(numbers), BATCH_PIECES):
-                    counts = _expected(shared.value, numbers[i : i + BATCH_PIECES], length[i : i + BATCH_PIECES])
-                    total += np.concatenate([x.ravel() for x in counts])
+                total += expected_counts(shared.value, b["numbers"])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
@@ -171,21 +221,7 @@ def log10_likelihoods(model: Model, column: pa.Array) -> np.ndarray:
     numbers, length, text = _pieces(column)
     states = len(model.start)
     place = np.arange(len(text)) - np.searchsorted(text, text)
-    product, scale = np.empty((len(numbers), states, states)), np.zeros(len(numbers))
-    for i in range(0, len(numbers), BATCH_PIECES):
-        part = slice(i, i + BATCH_PIECES)
-        # The first word of a text is emitted in its start state, all others after a step.
-        now = np.where((place[part] == 0)[:, None, None], np.eye(states), model.step)
-        classes = np.where(numbers[part] < model.emit.shape[1], numbers[part], RARE)
-        for t in range(PIECE):
-            inside = np.flatnonzero(length[part] > t)
-            seen = model.emit.T[classes[inside, t]]
-            after = now[inside] if t == 0 else (now[inside].reshape(-1, states) @ model.step).reshape(-1, states, states)
-            after = after * seen[:, None, :]
-            size = after.max((1, 2))
-            now[inside] = after / size[:, None, None]
-            scale[i + inside] += np.log10(size)
-        product[part] = now
+    product, scale = _products(model, numbers, length, place == 0)
     state = np.broadcast_to(model.start, (len(column), states)).copy()
     total = np.bincount(text, scale, len(column))
     for k in range(int(place.max(initial=-1)) + 1):
