@@ -104,9 +104,9 @@ def _overlaps(grams: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     return common
 
 
-def _links_of_block(similarity: float, table: pa.Table) -> pa.Table:
-    """Of two parts of a group: how many links between them each text has, and the least
-    text that it is joined to by such links."""
+def _links_of_block(similarity: float, two_parts: bool, table: pa.Table) -> pa.Table:
+    """Of two parts of a group, or of one with itself: how many links between them each text
+    has, and the least text that it is joined to by such links."""
     table = table.sort_by("text_id").combine_chunks()
     ids, part = table["text_id"].to_numpy(), table["part"].to_numpy()
     column = table["grams"].combine_chunks()
@@ -114,7 +114,7 @@ def _links_of_block(similarity: float, table: pa.Table) -> pa.Table:
     common = _overlaps(column.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes), len(ids))
     linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6 * common
     np.fill_diagonal(linked, False)
-    if part.min() != part.max():  # links within a part are counted where it meets itself
+    if two_parts:  # links within a part are counted where it meets itself
         linked &= part[:, None] != part[None, :]
     least = np.arange(len(ids))
     while True:
@@ -158,8 +158,8 @@ def near_duplicates(
     )
     kind = dict(docs.dtypes)["doc_id"]
 
-    def linked(block: pa.Table) -> pa.Table:
-        return _links_of_block(similarity, block)
+    def linked(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        return _links_of_block(similarity, key[1] != key[2], block)  # one part may have no texts
 
     links = meeting.groupBy("group", "i", "j").applyInArrow(linked, f"text_id {kind}, n_links long, least {kind}")
     members = signed.select("doc_id", "copy").join(texts.select("copy", "text_id"), "copy", "left")
