@@ -29,6 +29,7 @@ SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 100
 BLOCK_GRAMS = 200_000
+BLOCK_TEXTS = 2_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -126,6 +127,21 @@ def _links_of_block(similarity: float, two_parts: bool, table: pa.Table) -> pa.T
     return pa.table({"text_id": ids[some], "n_links": linked.sum(1)[some], "least": ids[least][some]})
 
 
+def meetings(sets: DataFrame, block_grams: int = BLOCK_GRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
+    """Each text of ``sets`` once for every part of its group that its own part meets; the
+    parts ``i`` and ``j`` that meet are compared in one task.
+
+    Parts have about ``block_grams`` n-grams and ``block_texts`` texts at most, as a task
+    holds a matrix of its texts."""
+    n_parts = F.greatest(F.ceil(F.sum(F.size("grams")) / block_grams), F.ceil(F.count("*") / block_texts))
+    parts = sets.groupBy("group").agg(n_parts.cast("int").alias("n_parts"))
+    part = F.pmod(F.xxhash64("copy"), F.col("n_parts")).cast("int").alias("part")
+    placed = sets.join(parts, "group").select("group", "text_id", "grams", part, "n_parts")
+    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(
+        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "text_id", "part", "grams"
+    )
+
+
 def near_duplicates(
     docs: DataFrame, n: int = NGRAM, similarity: float = SIMILARITY, recall: float = RECALL, block_grams: int = BLOCK_GRAMS
 ) -> tuple[DataFrame, DataFrame]:
@@ -134,8 +150,8 @@ def near_duplicates(
 
     ``text_id`` is the least doc_id of the rows with that text. Texts that are joined
     by candidates form a group. Every two texts of a group are compared, but a group is
-    cut into parts of about ``block_grams`` n-grams, two parts meet in one task, and
-    only counts and a spanning set of links leave it."""
+    cut into parts of bounded size, two parts meet in one task, and only counts and a
+    spanning set of links leave it."""
     bands, rows = choose_bands(similarity, recall)
     signed = stored(signatures(docs, n, bands, rows), "minhash-signatures")
     texts = stored(
@@ -150,18 +166,12 @@ def near_duplicates(
     texts_of = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(wanted, "doc_id")
     texts_of = texts_of.where(F.md5("text") == F.col("copy")).dropDuplicates(["copy"])
     sets = stored(ngram_sets(texts_of, n), "ngram-sets").join(wanted, "copy")
-    parts = sets.groupBy("group").agg(F.ceil(F.sum(F.size("grams")) / block_grams).cast("int").alias("n_parts"))
-    part = F.pmod(F.xxhash64("copy"), F.col("n_parts")).cast("int").alias("part")
-    placed = sets.join(parts, "group").select("group", "text_id", "grams", part, "n_parts")
-    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(
-        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "text_id", "part", "grams"
-    )
     kind = dict(docs.dtypes)["doc_id"]
 
     def linked(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         return _links_of_block(similarity, key[1] != key[2], block)  # one part may have no texts
 
-    links = meeting.groupBy("group", "i", "j").applyInArrow(linked, f"text_id {kind}, n_links long, least {kind}")
+    links = meetings(sets, block_grams).groupBy("group", "i", "j").applyInArrow(linked, f"text_id {kind}, n_links long, least {kind}")
     members = signed.select("doc_id", "copy").join(texts.select("copy", "text_id"), "copy", "left")
     return members, stored(links, "near-duplicate-links")
 
