@@ -108,8 +108,9 @@ def _overlaps(grams: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
 def _links_of_block(similarity: float, two_parts: bool, table: pa.Table) -> pa.Table:
     """Of two parts of a group, or of one with itself: how many links between them each text
     has, and the least text that it is joined to by such links."""
-    table = table.sort_by("text_id").combine_chunks()
-    ids, part = table["text_id"].to_numpy(), table["part"].to_numpy()
+    table = table.sort_by([("text_id", "ascending"), ("copy", "ascending")]).combine_chunks()
+    ids = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("text_id", "copy")], ["text_id", "copy"])
+    part = table["part"].to_numpy()
     column = table["grams"].combine_chunks()
     sizes = np.diff(column.offsets.to_numpy())
     common = _overlaps(column.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes), len(ids))
@@ -124,7 +125,7 @@ def _links_of_block(similarity: float, two_parts: bool, table: pa.Table) -> pa.T
             break
         least = lower
     some = linked.any(1)
-    return pa.table({"text_id": ids[some], "n_links": linked.sum(1)[some], "least": ids[least][some]})
+    return pa.table({"node": ids.filter(pa.array(some)), "n_links": linked.sum(1)[some], "least": ids.take(pa.array(least[some]))})
 
 
 def meetings(sets: DataFrame, block_grams: int = BLOCK_GRAMS, block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -136,19 +137,20 @@ def meetings(sets: DataFrame, block_grams: int = BLOCK_GRAMS, block_texts: int =
     n_parts = F.greatest(F.ceil(F.sum(F.size("grams")) / block_grams), F.ceil(F.count("*") / block_texts))
     parts = sets.groupBy("group").agg(n_parts.cast("int").alias("n_parts"))
     part = F.pmod(F.xxhash64("copy"), F.col("n_parts")).cast("int").alias("part")
-    placed = sets.join(parts, "group").select("group", "text_id", "grams", part, "n_parts")
+    placed = sets.join(parts, "group").select("group", "text_id", "copy", "grams", part, "n_parts")
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(
-        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "text_id", "part", "grams"
+        "group", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "text_id", "copy", "part", "grams"
     )
 
 
 def near_duplicates(
     docs: DataFrame, n: int = NGRAM, similarity: float = SIMILARITY, recall: float = RECALL, block_grams: int = BLOCK_GRAMS
 ) -> tuple[DataFrame, DataFrame]:
-    """Membership (doc_id, copy, text_id) of every row, and (text_id, n_links, least)
+    """Membership (doc_id, copy, text_id) of every row, and (node, n_links, least)
     for texts with links: their number, and per block of comparisons the least text joined to it.
 
-    ``text_id`` is the least doc_id of the rows with that text. Texts that are joined
+    ``text_id`` is the least doc_id of the rows with that text. Unlike texts can share it, so
+    a node is both text_id and copy. Texts that are joined
     by candidates form a group. Every two texts of a group are compared, but a group is
     cut into parts of bounded size, two parts meet in one task, and only counts and a
     spanning set of links leave it."""
@@ -171,39 +173,46 @@ def near_duplicates(
     def linked(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         return _links_of_block(similarity, key[1] != key[2], block)  # one part may have no texts
 
-    links = meetings(sets, block_grams).groupBy("group", "i", "j").applyInArrow(linked, f"text_id {kind}, n_links long, least {kind}")
+    node = f"struct<text_id: {kind}, copy: string>"
+    links = meetings(sets, block_grams).groupBy("group", "i", "j").applyInArrow(linked, f"node {node}, n_links long, least {node}")
     members = signed.select("doc_id", "copy").join(texts.select("copy", "text_id"), "copy", "left")
     return members, stored(links, "near-duplicate-links")
 
 
+def _classed(docs: DataFrame) -> DataFrame:
+    """(doc_id, copy, text_id, n_links, class_id, class) of every row; ``class`` tells classes
+    apart that have the same least doc_id."""
+    members, links = near_duplicates(docs)
+    ends = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    classes = components(links.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    linked = ends.join(classes, "node").select(
+        "node.copy", "n_links", F.col("component.text_id").alias("class_id"), F.col("component.copy").alias("class")
+    )
+    return members.join(linked, "copy", "left").select(
+        "doc_id", "copy", "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("class_id", "text_id").alias("class_id"), F.coalesce("class", "copy").alias("class"),
+    )
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, text_id, n_links) of every row: documents joined by links or
     equal texts share a class, named by its least doc_id; n_links counts the other
     texts that this one is linked to. A row without a doc_id has no class."""
-    members, links = near_duplicates(docs)
-    ends = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
-    classes = components(links.select(F.col("text_id").alias("a"), F.col("least").alias("b")))
-    classes = classes.withColumnsRenamed({"node": "text_id", "component": "class_id"})
-    return (
-        members.join(ends.join(classes, "text_id"), "text_id", "left")
-        .select("doc_id", F.coalesce("class_id", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
+    return _classed(docs).select("doc_id", "class_id", "text_id", "n_links")
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The row with the least doc_id of each near-duplicate class, with all its columns.
 
-    Rows without a doc_id stay. Of rows that share the doc_id to keep, one stays."""
-    classes = stored(near_duplicate_classes(docs), "near-duplicate-classes")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("id"))
-    repeated = stored(
-        classes.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n")).where("n > 1").select("id"),
-        "repeated-ids",
-    )
-    kept = rows.join(dropped, "id", "left_anti")
-    single = kept.join(repeated, "id", "left_anti")
-    return single.union(kept.join(repeated, "id", "left_semi").dropDuplicates(["id"])).select("row.*")
+    Rows without a doc_id stay. Of rows of a class that share the doc_id to keep, one stays."""
+    classes = stored(_classed(docs).select(F.col("doc_id").alias("id"), "copy", "class_id", "class"), "near-duplicate-classes")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("copy"))
+    dropped = classes.where("id <> class_id").select("id", "copy")
+    several = classes.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    repeated = stored(classes.join(several, "id").select("id", "copy", "class").distinct(), "repeated-ids")
+    kept = rows.join(dropped, ["id", "copy"], "left_anti")
+    single = kept.join(repeated, "id", "left_anti").select("row.*")
+    return single.union(kept.join(repeated, ["id", "copy"]).dropDuplicates(["id", "class"]).select("row.*"))
 
 
 def stored_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
