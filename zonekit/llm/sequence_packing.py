@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonekit.llm.positions import numbered
 from zonekit.llm.tables import documents, stored
@@ -73,7 +74,7 @@ def fit(chosen: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     times = ahead = np.zeros(len(chosen))
     pace = 1.0
     for _ in range(STEPS):
-        slope = (used(ahead) - histogram)
+        slope = used(ahead) - histogram
         slope[0] = 0
         new = np.maximum(0, ahead - rate * slope[chosen].sum(1))
         following = (1 + (1 + 4 * pace * pace) ** 0.5) / 2
@@ -170,7 +171,7 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> Dat
             found = [pa.array(places["sequence"][at] + turn), pa.array(places["offset"][at] + copy * length)]
             yield pa.RecordBatch.from_arrays(columns + found, [f.name for f in out.fields])
 
-    out = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    out = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     placed = numbered(pieces, "length", order)
     return placed.select(*pieces.columns, "position").mapInArrow(assign, out)
 
