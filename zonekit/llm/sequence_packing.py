@@ -7,6 +7,9 @@ plan is made on the histogram of lengths, whatever the number of documents:
    by non-negative least squares. Rounded down, the result says how often each is used.
 2. The rest is packed longest first, each into the sequence that it fills best.
 
+Where documents have most lengths, as in a corpus, hardly a sequence is wasted. Where few
+lengths occur, best fit alone may need some per cent fewer sequences.
+
 Each document then takes the place that the plan has for its number among those of its length.
 """
 
