@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 16
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,15 +39,24 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move one file. It may have been moved there before; it must be in one of the two places."""
+    fs, path = _fs_path(spark, source)
+    _, to = _fs_path(spark, target)
+    if fs.exists(path):
+        fs.mkdirs(to.getParent())
+        if not fs.rename(path, to):
+            raise OSError(f"could not move {source} to {target}")
+    elif not fs.exists(to):
+        raise FileNotFoundError(source)
+
+
 def move_files(spark: SparkSession, source: str, target: str, places: list[str] | None = None) -> None:
     """Move the data files below ``source`` (or those of them at ``places``) to the same
-    places below ``target``.
+    places below ``target``, several at a time.
 
     File names are unique, so a move that stopped half-way can simply be repeated."""
     present = data_files(spark, source)
-    for place in present if places is None else sorted(set(places) & set(present)):
-        fs, path = _fs_path(spark, f"{source}{place}")
-        _, to = _fs_path(spark, f"{target}{place}")
-        fs.mkdirs(to.getParent())
-        if not fs.rename(path, to):
-            raise OSError(f"could not move {path.toString()} to {to.toString()}")
+    wanted = present if places is None else sorted(set(places) & set(present))
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda place: move_file(spark, f"{source}{place}", f"{target}{place}"), wanted))
