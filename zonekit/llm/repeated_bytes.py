@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from zonekit.llm import text_arrays as A
 from zonekit.llm.suffix_order import suffix_order
-from zonekit.llm.tables import documents, stored
+from zonekit.llm.tables import discard, documents, stored
 
 LENGTH = 200
 ANCHOR = 64  # a power of two
@@ -136,8 +136,8 @@ def _cut_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _equal_strings(table: pa.Table) -> pa.Table:
-    """For each cell, a bit for every number of bytes left of the core from which on a
-    string is equal to one of another cell of that core."""
+    """The cells with a string that is equal to one of another cell of their core, and the
+    least and the most bytes left of the core at which such a string starts."""
     table = table.combine_chunks()
     core = np.unique(table["core"].to_numpy(), return_inverse=True)[1]
     n = len(core)
@@ -156,12 +156,14 @@ def _equal_strings(table: pa.Table) -> pa.Table:
         same &= padded[order[1:] + k] == padded[order[:-1] + k]
     equal = np.zeros(size, bool)
     equal[order[1:][same]] = equal[order[:-1][same]] = True
-    bits = np.zeros(n, np.int64)
+    least, most = np.full(n, CELL), np.full(n, -1)
     left = np.array([len(x) for x in table["left"].to_pylist()])
     for k in range(CELL):
         has = np.flatnonzero(left >= k)
-        bits[has] |= equal[place[has] - k].astype(np.int64) << k
-    return pa.table({"core": table["core"], "left": table["left"], "right": table["right"], "bits": bits})
+        has = has[equal[place[has] - k]]
+        least[has], most[has] = np.minimum(least[has], k), k
+    found = table.select(["core", "left", "right"]).append_column("least", pa.array(least)).append_column("most", pa.array(most))
+    return found.filter(pa.array(most >= 0))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -171,8 +173,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         texts.mapInArrow(_found_runs, "document long, start int, n int, anchor_at int, anchor long, run long"), "anchored-runs"
     )
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("places"), F.min("run").alias("least"), F.max("run").alias("greatest"))
-    anchors = anchors.where("places > 1").select("anchor", (F.col("least") == F.col("greatest")).alias("alike"))
+    anchors = stored(anchors.where("places > 1").select("anchor", (F.col("least") == F.col("greatest")).alias("alike")), "shared-anchors")
     shared = stored(runs.join(anchors, "anchor").drop("anchor"), "shared-runs")
+    discard(runs, anchors)
     of_run = F.struct("document", "start", "n", "anchor_at")
     kinds = stored(
         shared.where("NOT alike").groupBy("run").agg(F.count("*").alias("places"), F.min(of_run).alias("one")), "run-kinds"
@@ -185,32 +188,41 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     # Cells of one core meet in one task; those with equal bytes around it are one.
     alike = cells.join(kinds.select("run", "places"), "run").groupBy("core", "left", "right").agg(F.sum("places").alias("places"))
     alike = stored(alike, "cell-kinds")
-    several = alike.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
+    cell = ["core", "left", "right"]
+    # A common core may have very many cells. They are dealt by the byte that follows it too:
+    # equal strings that reach it have it in common. Those that end with the core are equal
+    # if the bytes before it are.
+    following = F.substring("right", 1, 1)
+    several = alike.groupBy("core", following.alias("next")).agg(F.count("*").alias("n")).where("n > 1")
     n_buckets = max(1, -(-(several.agg(F.sum("n")).first()[0] or 0) // BUCKET_CELLS))
-    bucket = F.pmod(F.xxhash64("core"), F.lit(n_buckets)).alias("bucket")
+    bucket = F.pmod(F.xxhash64("core", following), F.lit(n_buckets)).alias("bucket")
 
     def equal_strings(table: pa.Table) -> pa.Table:
         return _equal_strings(table)
 
-    compared = alike.join(several, "core").select("core", "left", "right", bucket).groupBy("bucket").applyInArrow(
-        equal_strings, "core long, left binary, right binary, bits long"
+    compared = alike.withColumn("next", following).join(several, ["core", "next"]).select(*cell, bucket).groupBy("bucket").applyInArrow(
+        equal_strings, "core long, left binary, right binary, least long, most long"
     )
-    every = alike.where("places > 1").select("core", "left", "right", F.lit((1 << CELL) - 1).cast("long").alias("bits"))
-    bits = compared.union(every).groupBy("core", "left", "right").agg(F.bit_or("bits").alias("bits")).where("bits > 0")
+    last = F.lit(CELL - 1).cast("long")
+    ending = alike.where(F.length("left") == CELL - 1)
+    ending = ending.join(ending.groupBy("core", "left").agg(F.count("*").alias("n")).where("n > 1"), ["core", "left"])
+    every = alike.where("places > 1").select(*cell, F.lit(0).cast("long").alias("least"), last.alias("most"))
+    equal = compared.union(ending.select(*cell, last.alias("least"), last.alias("most"))).union(every)
+    equal = equal.groupBy(*cell).agg(F.min("least").alias("least"), F.max("most").alias("most"))
     # A string that starts k bytes left of the core starts before + k bytes before the anchor.
-    steps = F.filter(F.sequence(F.lit(0), F.lit(CELL - 1)), lambda k: F.expr("bits").bitwiseAND(F.pow(F.lit(2), k).cast("long")) > 0)
-    parts = cells.join(bits, ["core", "left", "right"]).select("run", F.explode(F.transform(steps, lambda k: k + F.col("before"))).alias("ahead"))
-    parts = parts.groupBy("run").agg(F.collect_set("ahead").alias("ahead"))
-    repeated = kinds.where("places > 1").select(F.col("run"))
-    whole = shared.where("alike").select("document", "start", "n").union(
-        shared.where("NOT alike").join(repeated, "run").select("document", "start", "n")
+    # All strings of a run overlap, so the first and the last repeated one say which bytes go.
+    parts = cells.join(equal, cell).groupBy("run").agg(
+        F.min(F.col("before") + F.col("least")).alias("least"), F.max(F.col("before") + F.col("most")).alias("most")
     )
-    first = F.transform("ahead", lambda k: F.col("start") + F.col("anchor_at") - k)
-    some = shared.where("NOT alike").join(parts, "run").select("document", "start", "n", F.explode(first).alias("from"))
-    some = some.where("from BETWEEN start AND start + n - 1")
-    return whole.select("document", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end")).union(
-        some.select("document", F.col("from").alias("start"), (F.col("from") + LENGTH).alias("end"))
+    parts = stored(parts, "run-parts")
+    discard(cells, alike)
+    last_start = F.col("start") + F.col("n") - 1
+    whole = shared.where("alike").select("document", "start", last_start.alias("last"))
+    anchor = F.col("start") + F.col("anchor_at")
+    some = shared.where("NOT alike").join(parts, "run").select(
+        "document", F.greatest("start", anchor - F.col("most")).alias("start"), F.least(last_start, anchor - F.col("least")).alias("last")
     )
+    return whole.union(some).select("document", "start", (F.col("last") + LENGTH).alias("end"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
