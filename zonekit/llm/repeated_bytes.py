@@ -200,7 +200,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     def equal_strings(table: pa.Table) -> pa.Table:
         return _equal_strings(table)
 
-    compared = alike.withColumn("next", following).join(several, ["core", "next"]).select(*cell, bucket).groupBy("bucket").applyInArrow(
+    compared = alike.withColumn("next", following).join(several, ["core", "next"]).select(*cell, bucket)
+    # A task for each bucket: they hold few bytes but much work.
+    compared = compared.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(
         equal_strings, "core long, left binary, right binary, least long, most long"
     )
     last = F.lit(CELL - 1).cast("long")
