@@ -14,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.functions.dates import parse_iso_date
 from zonekit.operators import rules as R
 from zonekit.operators.fix_chains import resolve_chains
-from zonekit.plans.adverse_events import FIELDS, adverse_event_rules
+from zonekit.operators.nearest import nearest_values
+from zonekit.plans.adverse_events import FIELDS, SEVERITIES, adverse_event_rules
 from zonekit.plans.ingest import run_timestamp
+from zonekit.plans.reports import invalid_values
+from zonekit.session import ensure_checkpoint_dir
 from zonekit.sources import zones as Z
 from zonekit.sources.fs import data_files, exists, move_files
 
@@ -109,3 +113,45 @@ def release_quarantine(
     move_files(spark, f"{folder}/quarantine", quarantine_path)
     move_files(spark, f"{folder}/processed", processed_path)
     return spark.read.parquet(f"{folder}/released")
+
+
+def valid_values(processed: DataFrame) -> DataFrame:
+    """(kind, value): every value that the format rule of column ``kind`` allows. Dates run
+    from the earliest to the latest valid one stored in their column."""
+    ends = processed.agg(
+        *[f(parse_iso_date(F.col(c))).alias(f"{c}_{f.__name__}") for c in ("onset_date", "report_date") for f in (F.min, F.max)]
+    )
+    values = {
+        "subject_id": F.transform(F.sequence(F.lit(0), F.lit(99_999)), lambda i: F.format_string("SUB-%05d", i)),
+        "severity": F.array(*map(F.lit, SEVERITIES)),
+        "onset_date": F.sequence("onset_date_min", "onset_date_max").cast("array<string>"),
+        "report_date": F.sequence("report_date_min", "report_date_max").cast("array<string>"),
+    }
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), found.alias("found")) for kind, found in values.items()])
+    return ends.select(F.inline(kinds)).select("kind", F.explode("found").alias("value"))
+
+
+def typo_corrections(quarantine: DataFrame, processed: DataFrame) -> DataFrame:
+    """Per study, the valid value that each mistyped quarantined value most likely stands for.
+
+    ``candidates`` counts the valid values at the least distance. A single one is the
+    correction; of several subjects it is the only one that already reports from the study.
+    Values more than two edits from any valid one are left out."""
+    ensure_checkpoint_dir(quarantine.sparkSession)
+    bad = invalid_values(quarantine, keep=["study_id"]).distinct().checkpoint()
+    kind, value = F.col("column_name").alias("kind"), F.col("bad_value").alias("bad")
+    near = nearest_values(bad.select(kind, value).distinct(), valid_values(processed))
+    counted = near.groupBy("kind", "bad", "distance").agg(F.count("*").alias("candidates"), F.min("value").alias("only"))
+    found = bad.join(counted, (F.col("column_name") == F.col("kind")) & (F.col("bad_value") == F.col("bad")))
+    # Which of several subjects are known in the study.
+    unsure = found.where("candidates > 1 AND column_name = 'subject_id'").select("study_id", "bad")
+    known = processed.select(F.col("study_id").alias("_study"), F.col("subject_id").alias("value")).distinct()
+    possible = unsure.join(near.where("kind = 'subject_id'").select("bad", "value"), "bad")
+    same = F.col("study_id").eqNullSafe(F.col("_study")) & (possible["value"] == known["value"])
+    held = possible.join(known, same, "left_semi").groupBy(F.col("study_id").alias("_study"), F.col("bad").alias("_bad")).agg(
+        F.count("*").alias("n"), F.min("value").alias("held")
+    )
+    chosen = F.when(F.col("candidates") == 1, F.col("only")).when((F.col("column_name") == "subject_id") & (F.col("n") == 1), F.col("held"))
+    return found.join(held, F.col("study_id").eqNullSafe(F.col("_study")) & (F.col("bad_value") == F.col("_bad")), "left").select(
+        "study_id", "column_name", "bad_value", "distance", "candidates", chosen.alias("correction")
+    )

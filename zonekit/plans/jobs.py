@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from zonekit.plans import approx as A
 from zonekit.plans import catalog as K
 from zonekit.plans import corrections as C
+from zonekit.plans import discovery as D
 from zonekit.plans import landed as L
 from zonekit.plans import models as M
 from zonekit.plans import operations as O
 from zonekit.plans import reports as Q
+from zonekit.plans import safety as S
 from zonekit.plans import uploads as U
 from zonekit.plans.adverse_events import FIELDS
 from zonekit.plans.ingest import Zones, load
@@ -387,3 +389,29 @@ def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.catalog_refresh_lag(_events(spark, tables_dir))
+
+
+def event_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.event_incidence(_processed(spark, tables_dir))
+
+
+def subjects_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise the stored reports once, then answer every period from the summaries."""
+    summaries = f"{new_work_dir(spark, 'subject-summaries')}/summaries"
+    S.add_summaries(_processed(spark, tables_dir), summaries)
+    return S.subjects_in_period(spark, summaries)
+
+
+# --- what the data reveals -----------------------------------------------------
+
+
+def typo_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.typo_corrections(_quarantine(spark, tables_dir), _processed(spark, tables_dir))
+
+
+def quality_shift_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.quality_shift_days(_processed(spark, tables_dir), _quarantine(spark, tables_dir))
+
+
+def suggested_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.suggested_rules(_processed(spark, tables_dir))

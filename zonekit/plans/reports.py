@@ -286,20 +286,24 @@ def processed_revalidation(processed: DataFrame) -> DataFrame:
     return R.rejected(processed.select(*FIELDS, TS), adverse_event_rules())
 
 
-def invalid_value_profile(quarantine: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Distinct bad values per column with counts and whether a fix is listed.
-
-    The fix table is joined after aggregation, so it meets one row per distinct
-    bad value; AQE broadcasts it when its measured size is small.
-    """
+def invalid_values(quarantine: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each value that fails the format rule of its column, with the ``keep`` columns of its row."""
     rules = format_rules()
     entries = [
         F.when(r.fails, F.struct(F.lit(r.column).alias("column_name"), F.col(r.column).alias("bad_value")))
         for r in rules
     ]
     prepared, _ = R.with_rule_inputs(quarantine, rules)
-    values = prepared.select(F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
-    counts = values.groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("record_count"))
+    return prepared.select(*keep, F.inline(F.filter(F.array(*entries), lambda x: x.isNotNull())))
+
+
+def invalid_value_profile(quarantine: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Distinct bad values per column with counts and whether a fix is listed.
+
+    The fix table is joined after aggregation, so it meets one row per distinct
+    bad value; AQE broadcasts it when its measured size is small.
+    """
+    counts = invalid_values(quarantine).groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("record_count"))
     listed = fixes.select("column_name", "bad_value").distinct().withColumn("has_fix", F.lit(True))
     return counts.join(listed, ["column_name", "bad_value"], "left").select(
         "column_name", "bad_value", "record_count", F.coalesce(F.col("has_fix"), F.lit(False)).alias("has_fix")
