@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -48,6 +49,31 @@ def test_repeated_passages_lose_later_lines(spark):
     assert out[0].row == "x" and out[0].document == 1
 
 
+def left_by_hand(texts: list[tuple[int, str]]) -> dict[int, str]:
+    """Each window's first place, then the lines that later ones cover; texts differ in doc_id."""
+    split = {i: t.split("\n") for i, t in sorted(texts)}
+    windows = [(tuple(x[p : p + 3]), i, p) for i, x in split.items() for p in range(len(x) - 2) if any(map(str.strip, x[p : p + 3]))]
+    first: dict = {}
+    for w, i, p in windows:
+        first.setdefault(w, (i, p))
+    out = {}
+    for i, x in split.items():
+        later = [(w, p) for w, j, p in windows if j == i and first[w] != (i, p)]
+        gone = {p + k for _, p in later for k in range(3)} - {first[w][1] + k for w, _ in later if first[w][0] == i for k in range(3)}
+        out[i] = "\n".join(line for p, line in enumerate(x) if p not in gone)
+    return out
+
+
+def test_lines_left_equal_plain_python(spark):
+    r = random.Random(3)
+    texts = [(i, "\n".join(r.choice(["p", "q", "r", "s", " "]) for _ in range(r.randrange(1, 12)))) for i in range(40)]
+    texts += [(50, "\n".join("u" * 5)), (51, "v\nw\nv\nw\nv\nend")]
+    left = left_by_hand(texts)
+    assert left[50] == "u\nu\nu" and left[51] == "v\nw\nv\nend"
+    out = line_dedup.remove_repeated_lines(frame(spark, texts)).select("row.doc_id", "row.text").collect()
+    assert {x.doc_id: x.text for x in out} == left
+
+
 def test_empty_tables(spark):
     assert host_rules.judge(frame(spark, [])).count() == 0
     assert line_dedup.remove_repeated_lines(frame(spark, [])).count() == 0

@@ -2,7 +2,9 @@
 
 Windows of three consecutive lines overlap, so a longer repeated passage is a run of
 repeated windows and goes as a whole. The first occurrence, by doc_id and then by
-place in the text, stays. Windows without a word don't count.
+place in the text, stays. Where a text repeats a passage of its own that overlaps the
+repeat, as in a run of equal lines, the passage keeps its lines and only those beyond it
+go. Windows without a word don't count.
 
 NULL and short texts have no window and stay as they are, and so does the row of a
 document of which no line is left: its text is empty. Rows that agree in doc_id and
@@ -42,12 +44,14 @@ def line_windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """(document, places): where the windows start that occurred before."""
+    """(document, places, firsts): where the windows start that occurred before, and where those
+    first occurred that did so in the same document."""
     found = stored(line_windows(docs), "line-windows")
     place = F.struct("doc_id", "document", "place")
     repeated = found.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
     later = found.join(repeated, "window").where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("document").agg(F.collect_set("place").alias("places"))
+    own = F.when(F.col("first.document") == F.col("document"), F.col("first.place"))
+    return later.groupBy("document").agg(F.collect_set("place").alias("places"), F.collect_set(own).alias("firsts"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -59,7 +63,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     def left(covered, x):
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), covered), lambda i: F.get(x, i))
 
-    covered = F.flatten(F.transform("places", lambda p: F.array(*(p + k for k in range(WINDOW)))))
+    def lines(starts):
+        return F.flatten(F.transform(starts, lambda p: F.array(*(p + k for k in range(WINDOW)))))
+
+    covered = F.array_except(lines("places"), lines("firsts"))
     kept = F.when(F.col("places").isNotNull(), N.let(split, lambda x: left(covered, x)))
     joined = rows.join(repeated_places(docs), "document", "left").select(
         "row", F.size(split).cast("bigint").alias("n_lines"), kept.alias("kept")
