@@ -45,6 +45,11 @@ def labelled(spark):
     return frame(spark, texts), labels
 
 
+@pytest.fixture(scope="module")
+def learned(labelled):
+    return toxicity.fit(*labelled)
+
+
 def test_toxic_documents_go_and_clean_ones_stay(spark, labelled):
     docs, labels = labelled
     model = toxicity.fit(docs, labels)
@@ -63,6 +68,29 @@ def test_quoted_insults_are_told_apart(labelled):
     assert counts[:, [0, 2]].tolist() == [[0, 1], [1, 0], [0, 1], [0, 0]]
 
 
+@pytest.mark.parametrize(
+    ("text", "counts"),
+    [
+        ("so,blorpish", [1, 0, 0, 0]),
+        ("so/blorpish", [1, 0, 0, 0]),
+        ("bl*rpish so", [1, 1, 0, 0]),
+        ('5" pipe, so blorpish', [1, 0, 0, 0]),
+        ('5" pipe, "so blorpish"', [0, 0, 1, 0]),
+        ('"so\nso blorpish"', [1, 0, 0, 0]),
+        ('(“blorpish”, blorpish)', [1, 0, 1, 0]),
+    ],
+)
+def test_insults_are_found_beside_signs_and_lone_marks(labelled, learned, text, counts):
+    assert np.expm1(learned.features(pa.array([text]))).round().tolist() == [counts]
+
+
+def test_a_clean_text_keeps_its_label_beside_a_toxic_copy(spark):
+    clean = prose(1, 60)
+    docs = frame(spark, [(1, clean), (2, f"{clean} blorpish"), (3, clean)])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0)], "doc_id long, toxic int")
+    assert {tuple(r) for r in toxicity.labelled_sample(docs, labels).collect()} == {(clean, 0), (f"{clean} blorpish", 1)}
+
+
 def test_without_labels_nothing_is_toxic(spark, labelled):
     model = toxicity.fit(labelled[0], labelled[1].where("false"))
     assert toxicity.score_documents(labelled[0], model).where("score > 0.01").count() == 0

@@ -35,7 +35,7 @@ REPORTING = (
 FEATURES = ("insults", "misspelled_insults", "quoted_insults", "quoted_misspelled_insults")
 CONTEXT_WORDS = 4
 SAMPLE_PER_LABEL = 6000
-MAX_TERMS = 400
+QUOTED_WORDS = 40
 
 _IN_WORD = np.array([chr(i).isalnum() for i in range(1 << 16)])
 
@@ -63,15 +63,22 @@ class ToxicityModel(NamedTuple):
         rows = len(chunk.offsets) - 1
         points, offsets = A.code_points(chunk)
         inside = _IN_WORD[points & 0xFFFF] | (points >= 1 << 16)
-        # A sign between two letters belongs to the word, as in "id!ot".
-        inside[1:-1] |= inside[:-2] & inside[2:] & (points[1:-1] > 32)
         found = A.runs(inside, offsets)
         state = final_states(self.automaton, A.lower(points), found.start, found.end)
+        # A sign between two letters may belong to the word, as in "id!ot". Such a joined word
+        # counts where none of its parts is a term.
+        linked = inside.copy()
+        linked[1:-1] |= inside[:-2] & inside[2:] & (points[1:-1] > 32)
+        joined = A.runs(linked, offsets)
+        whole = np.searchsorted(joined.start, found.start, "right") - 1
+        is_term = self.automaton.term[state] >= 0
+        held = np.bincount(whole, is_term, len(joined.start)) > 0
+        several = np.flatnonzero((np.bincount(whole, minlength=len(joined.start)) > 1) & ~held)
+        first = np.searchsorted(found.start, joined.start[several])
+        state[first] = final_states(self.automaton, A.lower(points), joined.start[several], joined.end[several])
         term, edits = self.automaton.term[state], self.automaton.edits[state]
         hit = np.flatnonzero((term >= 0) & (term < self.insults))
-        marks = np.cumsum((points == ord('"')) | (points == ord("“")) | (points == ord("”")))
-        before = np.append(0, marks)[offsets[:-1]]
-        quoted = (marks[found.start[hit]] - before[found.row[hit]]) % 2 == 1
+        quoted = self._in_quotes(points, offsets, found)[hit]
         reports = np.flatnonzero(term >= self.insults)
         if len(reports) and len(hit):
             for near in (np.searchsorted(reports, hit), np.searchsorted(reports, hit) - 1):
@@ -84,6 +91,29 @@ class ToxicityModel(NamedTuple):
         return counts
 
 
+    @staticmethod
+    def _in_quotes(points: np.ndarray, offsets: np.ndarray, found: A.Words) -> np.ndarray:
+        """Which words stand between a mark that opens a quotation and the next one that ends
+        it, on the same line and at most QUOTED_WORDS later. Straight marks open after a space
+        or sign and end after a letter or sign, so the one in 5" pipe does neither for others."""
+        mark = np.flatnonzero((points == ord('"')) | (points == ord("“")) | (points == ord("”")))
+        quoted = np.zeros(len(found.start), bool)
+        if not len(mark):
+            return quoted
+        padded = np.concatenate([[32], points, [32]])
+        before, after = padded[mark] <= 32, padded[mark + 2] <= 32
+        row = np.searchsorted(offsets, mark, "right") - 1
+        line = np.append(0, np.cumsum(points == 10))[mark]
+        word = np.searchsorted(found.start, mark)
+        opens = ((points[mark] == ord('"')) & ~after) | (points[mark] == ord("“"))
+        ends = ((points[mark] == ord('"')) & ~before) | (points[mark] == ord("”"))
+        pair = opens[:-1] & ends[1:] & (row[:-1] == row[1:]) & (line[:-1] == line[1:]) & (word[1:] - word[:-1] <= QUOTED_WORDS)
+        change = np.zeros(len(found.start) + 1, np.int64)
+        np.add.at(change, word[:-1][pair], 1)
+        np.add.at(change, word[1:][pair], -1)
+        return np.cumsum(change)[:-1] > 0
+
+
 def _least_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         least = np.zeros(len(b["text"]), np.int64)
@@ -100,8 +130,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
     """Texts of up to ``per_label`` toxic and as many clean documents (text, toxic).
 
     The rows are picked by a hash of their id, so a corpus always gives the same. Of
-    texts that share their least five-word shingle, as copies and most near copies
-    do, one stays: else each rare word of a text with many copies looks like an insult."""
+    texts with the same label that share their least five-word shingle, as copies and most near
+    copies do, one stays: else each rare word of a text with many copies looks like an insult."""
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     by_hash = (F.xxhash64("doc_id"), F.col("doc_id"))
     picked = known.where("toxic = 1").orderBy(*by_hash).limit(per_label).union(
@@ -113,13 +143,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_
         .select("text", "toxic")
     )
     sketched = texts.mapInArrow(_least_shingle, "text string, toxic int, least long")
-    return sketched.groupBy("least").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).drop("least")
+    return sketched.groupBy("least", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
 
-def learn_insults(sample: DataFrame, max_terms: int = MAX_TERMS, min_texts: int = 5, min_ratio: float = 20.0) -> list[str]:
+def learn_insults(sample: DataFrame, min_texts: int = 5, min_ratio: float = 20.0) -> list[str]:
     """Words in at least ``min_texts`` toxic texts whose share among toxic texts is at
     least ``min_ratio`` times that among clean ones (one clean text is added, so that
-    a word needs evidence); the most frequent ``max_terms`` of them."""
+    a word needs evidence), the most frequent first. The sample bounds their number."""
     totals = sample.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
     if not totals.toxic:
         return []
@@ -130,7 +160,7 @@ def learn_insults(sample: DataFrame, max_terms: int = MAX_TERMS, min_texts: int
     rows = (
         words.groupBy("word").agg(F.sum("toxic").alias("toxic_texts"), F.count("*").alias("texts"))
         .where((F.col("toxic_texts") >= min_texts) & (toxic >= min_ratio * clean))
-        .orderBy(F.desc("toxic_texts"), "word").limit(max_terms).collect()
+        .orderBy(F.desc("toxic_texts"), "word").collect()
     )
     return [r.word for r in rows]
 
