@@ -6,8 +6,11 @@ replaced still agree in one of these seeds. Documents are filtered by a bitmap o
 benchmark's seeds, the rest is joined on seeds, and every candidate alignment is
 checked word by word around the hit.
 
-Words are compared without regard to the case of A-Z. NULL, empty texts and texts under
-six words have no seed: such documents are clean, such items can't be found. Rows that
+Items of fewer words have seeds of their own. Under six words the whole item is one. Longer
+ones may have one word replaced, which leaves one of their halves whole, so each half is a seed.
+
+Words are compared without regard to the case of A-Z. NULL and texts without a word have no
+seed: such documents are clean, such items can't be found. Rows that
 agree in doc_id and text are treated alike. All columns are kept, whatever their names.
 """
 
@@ -28,34 +31,61 @@ PART = 3
 GAPS = (0, 3, 6)
 RUN = 12
 MAX_REPLACED = 2
+MASKS = {gap: [*range(PART), *range(PART + gap, 2 * PART + gap)] for gap in GAPS}
 BITMAP_BITS = 24
 _SEGMENT = "start int, words array<long>, seeds array<long>, places array<int>"
 
 
-def _seeds(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(sizes: list[int]) -> dict[int, list[int]]:
+    """Masks of so many words without a gap, numbered apart from MASKS."""
+    return {RUN + n: list(range(n)) for n in sizes}
+
+
+def _seeds(words: np.ndarray, row: np.ndarray, masks: dict[int, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """(seed, place of its first word) for each mask wherever it fits into a row."""
-    scale, found, places = A.powers(2 * PART + 1), [], []
-    for gap in GAPS:
-        n = len(words) - (2 * PART + gap) + 1
+    scale, found, places = A.powers(RUN + 1), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for number, at in masks.items():
+        n = len(words) - at[-1]
         if n <= 0:
             continue
-        at = [*range(PART), *range(PART + gap, 2 * PART + gap)]
-        total = np.full(n, gap, np.uint64)
+        total = np.full(n, number, np.uint64)
         for k, i in enumerate(at):
             total += words[i : i + n] * scale[k + 1]
         fits = np.flatnonzero(row[:n] == row[at[-1] : at[-1] + n])
         found.append(A.mix(total[fits]))
         places.append(fits)
-    return (np.concatenate(found), np.concatenate(places)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return np.concatenate(found), np.concatenate(places)
+
+
+def _parts(n: int) -> list[tuple[int, int]]:
+    """Where the seeds of an item of ``n`` words, fewer than RUN, start and how long they are."""
+    half = n // 2
+    return [(0, n)] if n * MAX_REPLACED < RUN else [(0, half), (half, n - half)]
+
+
+def _item_seeds(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of items: all masks for long ones, their parts for short ones."""
+    sizes = np.bincount(row)
+    first = np.append(0, np.cumsum(sizes))
+    seeds, places = _seeds(words, row, MASKS)
+    long = sizes[row[places]] >= RUN
+    found = [(seeds[long], places[long])]
+    for n in np.unique(sizes[(sizes > 0) & (sizes < RUN)]).tolist():
+        for start, size in _parts(n):
+            seeds, places = _seeds(words, row, _runs([size]))
+            wanted = (sizes[row[places]] == n) & (places - first[row[places]] == start)
+            found.append((seeds[wanted], places[wanted]))
+    seeds, places = zip(*found)
+    return np.concatenate(seeds), np.concatenate(places)
 
 
-def _segments(texts: pa.Array, bitmap: np.ndarray | None) -> Iterator[tuple]:
+def _segments(texts: pa.Array, bitmap: np.ndarray | None, runs: list[int]) -> Iterator[tuple]:
     """(row, start, words, seeds, places): the stretches of text around seeds that the
     bitmap holds, as word hashes; without a bitmap, whole texts."""
     for chunk in A.chunks(texts):
         found = A.words(chunk)
         words, row = A.word_hashes(chunk, found, fold_case=True), found.row
-        seeds, places = _seeds(words, row)
+        seeds, places = _item_seeds(words, row) if bitmap is None else _seeds(words, row, MASKS | _runs(runs))
         if bitmap is not None:
             slot = seeds >> np.uint64(64 - BITMAP_BITS)
             held = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -75,12 +105,12 @@ def _segments(texts: pa.Array, bitmap: np.ndarray | None) -> Iterator[tuple]:
             yield chunk.first + r, first - starts[r], words[first:end].view(np.int64), seeds[i:j].view(np.int64), places[i:j] - first
 
 
-def _with_segments(df: DataFrame, key: str, bitmap: np.ndarray | None) -> DataFrame:
+def _with_segments(df: DataFrame, key: str, bitmap: np.ndarray | None = None, runs: list[int] | None = None) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(bitmap)
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = list(_segments(b["text"], shared.value))
+            rows = list(_segments(b["text"], shared.value, runs))
             if rows:
                 row, start, words, seeds, places = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -120,9 +150,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, document, item_id): documents that share twelve aligned words with an
     item, or all words of a shorter item, of which at most a sixth was replaced.
     ``document`` is the hash of doc_id and text."""
-    items = stored(_with_segments(benchmark, "item_id", None), "benchmark-seeds")
+    items = stored(_with_segments(benchmark, "item_id"), "benchmark-seeds")
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < RUN).distinct().collect()  # fewer than RUN rows
+    runs = sorted({size for r in short for _, size in _parts(r.n)})
     named = docs.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("document")).alias("name"), "text")
-    found = stored(_with_segments(named, "name", _seed_bitmap(items)), "benchmark-hits")
+    found = stored(_with_segments(named, "name", _seed_bitmap(items), runs), "benchmark-hits")
 
     def exploded(df: DataFrame, *names: str) -> DataFrame:
         return df.select(*names, F.explode(F.arrays_zip("seeds", "places")).alias("at"))
