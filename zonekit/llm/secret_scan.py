@@ -1,12 +1,12 @@
 """Find credentials in text, and tell copied examples from ones that look live.
 
-Patterns find candidates. Their values are then counted over the whole corpus: one
-that many owners hold is an example that gets copied, one that stays with an owner
-looks live. Candidates that match a plain pattern are always reported; a token that
+Patterns find candidates. Their values are then counted over the whole corpus: one that
+many owners or many repositories hold is an example that gets copied, one that stays in
+a few places of an owner looks live. Candidates that match a plain pattern are always reported; a token that
 only looks random is reported if it is not a copied example.
 
-NULL and empty texts have no candidates. A document without an owner counts as one of
-an owner of its own. Each row is reported by itself, repeated rows too.
+NULL and empty texts have no candidates. A document without an owner or a repository
+counts as one of its own. Each row is reported by itself, repeated rows too.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ PATTERNS = [
 RANDOM_TOKEN = ("random", re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"), 0, 24)
 KINDS = [name for name, *_ in [*PATTERNS, RANDOM_TOKEN]]
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 
 
 def _looks_random(token: str) -> bool:
@@ -56,20 +57,31 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b["row"], b["doc_id"], b["owner"], pa.array(rows, pa.list_(span))], ["row", "doc_id", "owner", "found"])
 
 
-def scan(docs: DataFrame, owner: str, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """(doc_id, spans) of every row; a span has start, kind, end and whether it looks
-    live, that is, at most ``max_owners`` owners hold its value."""
+def scan(
+    docs: DataFrame, owner: str, repository: str | None = None, max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES
+) -> DataFrame:
+    """(doc_id, spans) of every row; a span has start, kind, end and whether it looks live, that
+    is, whether at most ``max_owners`` owners and ``max_repositories`` repositories hold its
+    value. Without a column for the ``repository``, each document is one."""
     kind = dict(docs.dtypes)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(owner).alias("owner"), "text")
-    schema = f"row long, doc_id {kind['doc_id']}, owner {kind[owner]}, found array<struct<start: long, kind: int, end: long, value: binary>>"
+    place = F.col(repository) if repository else F.lit(None)
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.struct(F.col(owner).cast("string").alias("name"), place.cast("string").alias("repository")).alias("owner"), "text"
+    )
+    schema = (
+        f"row long, doc_id {kind['doc_id']}, owner struct<name: string, repository: string>, "
+        "found array<struct<start: long, kind: int, end: long, value: binary>>"
+    )
     found = stored(rows.mapInArrow(_scanned, schema), "secret-candidates")
     spans = found.select("row", "owner", F.explode("found").alias("span"))
-    held = F.coalesce(F.col("owner").cast("string"), F.concat(F.lit("row "), F.col("row").cast("string")))
-    # Owners are made distinct first, so a value that one owner repeats is no large group.
-    owners = spans.select(F.col("span.value").alias("value"), held.alias("owner")).distinct().groupBy("value").agg(F.count("*").alias("n_owners"))
+    of_row = F.concat(F.lit("row "), F.col("row").cast("string"))
+    held = [F.coalesce(F.col(f"owner.{c}"), of_row).alias(c) for c in ("name", "repository")]
+    # Places are made distinct first, so a value that one of them repeats is no large group.
+    owners = spans.select(F.col("span.value").alias("value"), *held).distinct().groupBy("value", "name").agg(F.count("*").alias("n"))
+    owners = owners.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
     judged = (
         spans.withColumn("value", F.col("span.value")).join(owners, "value")
-        .withColumn("live", F.col("n_owners") <= max_owners)
+        .withColumn("live", (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories))
         .where((F.col("span.kind") < len(PATTERNS)) | F.col("live"))
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "live"))).alias("spans"))
     )
