@@ -16,6 +16,7 @@ from zonekit.plans.ingest import Zones
 from zonekit.session import new_work_dir
 from zonekit.sources.tables import read_table, stream_table
 from zonekit.sources.zones import register_zones
+from zonekit.streaming import alerts as L
 from zonekit.streaming import arrivals as A
 from zonekit.streaming import counts as C
 from zonekit.streaming import ingest as I
@@ -76,3 +77,10 @@ def ingest_on_arrival(spark: SparkSession, tables_dir: str, work: str | None = N
     )
     query.awaitTermination()
     return I.run_log(spark, f"{work}/runs")
+
+
+def overdue_loads(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """One alert for each upload that no run loaded within an hour."""
+    work = work or new_work_dir(spark, "overdue-loads")
+    L.watch_uploads(spark, stream_table(spark, tables_dir, "pipeline_events"), f"{work}/checkpoint", f"{work}/alerts").awaitTermination()
+    return L.overdue_alerts(spark, f"{work}/alerts")
