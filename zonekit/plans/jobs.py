@@ -16,7 +16,9 @@ from zonekit.plans import catalog as K
 from zonekit.plans import corrections as C
 from zonekit.plans import discovery as D
 from zonekit.plans import landed as L
+from zonekit.plans import linkage as N
 from zonekit.plans import models as M
+from zonekit.plans import narratives as T
 from zonekit.plans import operations as O
 from zonekit.plans import reports as Q
 from zonekit.plans import safety as S
@@ -415,3 +417,11 @@ def quality_shift_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suggested_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.suggested_rules(_processed(spark, tables_dir))
+
+
+def probable_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.probable_duplicate_reports(_processed(spark, tables_dir))
+
+
+def narrative_severity_coding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.narrative_severity_coding(read_table(spark, tables_dir, "ae_narratives"))

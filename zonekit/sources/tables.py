@@ -52,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("onset_date", _S), ("report_date", _S), ("patient_name", _S),
         ("validation_error", _S), ("ingestion_timestamp", _TS),
     ),
+    # Case narratives and the severity coded for them.
+    "ae_narratives": _struct(("narrative_id", _L), ("narrative", _S), ("severity", _S)),
     # Corrections for quarantined values.
     "value_fixes": _struct(("column_name", _S), ("bad_value", _S), ("good_value", _S)),
 }
