@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from zonekit.llm import text_arrays as A
 from zonekit.llm.tables import documents, fold, stored
@@ -248,17 +247,13 @@ def unnumbered_words(encoded: DataFrame) -> DataFrame:
     training words are counted at this row, so that each is counted once."""
     each = encoded.select("row", "train", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     each = each.select("row", "train", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    # Frequent words have numbers, so that the rows of one word are few.
-    word = Window.partitionBy("word")
-    counted = each.select(
-        "row", "n", F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).over(word).alias("c"),
-        (F.min("row").over(word) == F.col("row")).alias("first"),
-    )
-    known = F.col("c") > 0
+    # A join and no window, as the rows of one word can then be split over tasks.
+    trained = each.where("train").groupBy("word").agg(F.sum("n").alias("c"), F.min("row").alias("first"))
+    counted = each.join(trained, "word", "left")
     return counted.groupBy("row").agg(
-        F.sum(F.col("n") * F.log10(F.col("c") + 0.5)).alias("rare_log"),
-        F.sum(F.when(known, F.col("n")).otherwise(0)).alias("rare_known"),
-        F.count_if(known & F.col("first")).alias("new_words"),
+        F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_log"),
+        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
+        F.count_if(F.col("first") == F.col("row")).alias("new_words"),
     )
 
 

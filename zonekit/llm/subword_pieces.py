@@ -29,6 +29,8 @@ SPACE_MARK = "▁"
 # What a character without a piece costs beyond the worst piece.
 UNKNOWN_COST = 10.0
 FILTER_BITS = 20
+# Words of more bytes are segmented by themselves, so many of their bytes at a time.
+LONG_WORD, STRETCH = 256, 1 << 14
 
 
 class Pieces(NamedTuple):
@@ -145,6 +147,49 @@ def _segment(pieces: Pieces, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return out[used], used.sum(1)
 
 
+def _segment_long(pieces: Pieces, word: np.ndarray) -> np.ndarray:
+    """As :func:`_segment`, for one long word. All substrings that end in a stretch are looked
+    up together, which leaves one maximum over the possible starts for each end."""
+    size, most = len(word), max(pieces.longest, 4)
+    lead = (word & 0xC0) != 0x80
+    width = np.where(word < 0xC0, 1, np.where(word < 0xE0, 2, np.where(word < 0xF0, 3, 4)))
+    last = np.minimum(np.arange(size) + width, size)
+    unknown = (pieces.scores.min() if len(pieces.scores) else 0.0) - UNKNOWN_COST
+    powers = A.powers(STRETCH + most + 1)
+    inverse = np.full(len(powers), pow(int(powers[1]), -1, 1 << 64), np.uint64)
+    inverse[0] = 1
+    inverse = np.multiply.accumulate(inverse)
+    best = np.full(most + size + 1, -np.inf)  # place i is at most + i, so that every end has as many starts
+    best[most] = 0
+    came, number = np.zeros(size + 1, np.int32), np.full(size + 1, -1, np.int32)
+    for begin in range(0, size, STRETCH):
+        stop, low = min(size, begin + STRETCH), max(0, begin + 1 - most)
+        total = np.append(np.uint64(0), np.cumsum(_CODES[word[low:stop]] * powers[: stop - low], dtype=np.uint64))
+        gain, piece = np.full((stop - begin, most), -np.inf), np.full((stop - begin, most), -1, np.int32)
+        for length in range(1, most + 1):
+            ends = np.arange(max(begin + 1, length), stop + 1)
+            ends = ends[lead[ends - length]]
+            keys = A.mix((total[ends - low] - total[ends - length - low]) * inverse[ends - length - low])
+            some = np.flatnonzero(pieces.held[keys >> np.uint64(64 - FILTER_BITS)])
+            at = np.minimum(np.searchsorted(pieces.keys, keys[some]), len(pieces.keys) - 1)
+            hit = pieces.keys[at] == keys[some]
+            row, at = ends[some[hit]] - begin - 1, at[hit]
+            gain[row, most - length], piece[row, most - length] = pieces.scores[at], pieces.numbers[at]
+            if length <= 4:
+                row = ends[last[ends - length] == ends] - begin - 1
+                gain[row[gain[row, most - length] == -np.inf], most - length] = unknown
+        for end in range(begin + 1, stop + 1):
+            score = best[end : end + most] + gain[end - begin - 1]
+            k = score.argmax()
+            best[end + most], came[end], number[end] = score[k], end - most + k, piece[end - begin - 1, k]
+    out, end = [], size
+    while end:
+        start = int(came[end])
+        out.append(number[end : end + 1] if number[end] >= 0 else pieces.byte_numbers[word[start:end]])
+        end = start
+    return np.concatenate(out[::-1]).astype(np.int32)
+
+
 class Segmented:
     """Words segmented so far, by the sorted hashes of their bytes. It starts anew when
     it holds ``most`` words, so its memory is bounded whatever the text."""
@@ -171,6 +216,11 @@ class Segmented:
         counts = np.zeros(len(keys), np.int64)
         sizes, cuts = np.unique(length[order], return_index=True)
         for size, i, j in zip(sizes, cuts, np.append(cuts[1:], len(order))):
+            if size > LONG_WORD:
+                for k in order[i:j]:
+                    self.numbers.append(_segment_long(self.pieces, data[start[k] : start[k] + size]))
+                    counts[k] = len(self.numbers[-1])
+                continue
             step = max(1, (1 << 20) // int(size))
             for k in range(i, j, step):
                 some = order[k : min(j, k + step)]
