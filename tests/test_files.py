@@ -14,7 +14,7 @@ from zonekit.plans import jobs
 from zonekit.plans.adverse_events import FIELDS
 from zonekit.plans.ingest import Zones, ingest_csv, load
 from zonekit.sources import zones as Z
-from zonekit.sources.csv_files import read_uploads_csv, write_uploads_as_csv
+from zonekit.sources.csv_files import _files_to_read_whole, read_csv_by_header, read_uploads_csv, write_uploads_as_csv
 from zonekit.sources.tables import SCHEMAS, read_table
 
 T = dt.datetime(2026, 2, 1, 12, 30, 15, tzinfo=dt.timezone.utc)
@@ -229,3 +229,49 @@ def test_raw_files_lose_no_row_and_bind_by_their_own_header(spark):
     assert [tuple(r) for r in stored] == [tuple(row)] * 4
     merged = Z.read_zone(spark, zones.processed_path, Z.processed_schema(), partitioned=True, merge_schema=True)
     assert {r.study_id for r in merged.collect()} == {"001"}
+
+
+def _rows_by_file(spark, folder, large_file):
+    rows = read_csv_by_header(spark, folder, ["a", "b", "c"], large_file=large_file).collect()
+    return sorted(((r.file_path[-8:], r.record_no, r.header, r.a, r.b, r.c) for r in rows), key=repr)
+
+
+def test_large_files_are_read_by_several_tasks(spark):
+    # Made-up files: plain lines, quoted values, Windows line ends, and two that must be read whole.
+    folder = f"{fresh()}/raw"
+    os.makedirs(folder)
+    bodies = {
+        "one.csv": "a,b,c\n" + "".join(f"{i},x{i},\n" for i in range(3000)),
+        "two.csv": "c,a\n\n" + "".join(f'"{i}, ""so""",""\n' for i in range(3000)) + "last,line",
+        "dos.csv": "b,a\r\n" + "".join(f"{i},é{i}\r\n" for i in range(3000)),
+        "brk.csv": "a,b\n" + "".join(f'{i},"first\nsecond ""{i}"""\n' for i in range(3000)),
+        "low.csv": "a\n1\n",
+    }
+    for name, body in bodies.items():
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(body)
+    whole = _rows_by_file(spark, folder, 1 << 30)
+    assert len(whole) == 4 * 3000 + 2
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert [p[-7:] for p in _files_to_read_whole(spark, folder, {}, 1000)] == ["brk.csv"]
+        assert _rows_by_file(spark, folder, 1000) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_load_adds_only_its_own_partitions(spark):
+    files, landed = _made_up_uploads(spark)
+    work = fresh()
+    p, q = Z.register_zones(spark, f"{work}/p", f"{work}/q", "ae_own_partitions", f"{work}/db")
+    # Another writer's folder, which a listing of the zone would find.
+    os.makedirs(f"{work}/p/study_id=elsewhere")
+    odd = landed.withColumn("study_id", F.when(F.col("line_no") == 3, F.lit("it's \\ 5%")).otherwise(F.col("study_id")))
+    load(spark, files.where("upload_id = 4"), odd, Zones(f"{work}/p", f"{work}/q", p, q), at=T)
+    assert {r["study_id"] for r in Z.list_partitions(spark, p).collect()} == {"a/b=c", "it's \\ 5%"}
+    assert {r["study_id"] for r in spark.table(p).collect()} == {"a/b=c", "it's \\ 5%"}
+    # Rows without a study lie in one partition, also those with an empty one.
+    spark.createDataFrame([("S", None), ("S", "")], "subject_id string, study_id string").write.mode("append").partitionBy("study_id").parquet(f"{work}/p")
+    Z.add_partitions(spark, p, spark.createDataFrame([(None,), ("",)], "study_id string"))
+    assert spark.table(p).where("study_id IS NULL").count() == 2
