@@ -99,9 +99,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(test):
         return F.size(F.filter("spans", test)).cast("bigint")
 
+    def of_kind(number: int):
+        return lambda s: s["kind"] == number  # a second parameter would receive the span's place
+
     return scan(documents(spark, tables_dir), "source").select(
         "doc_id",
-        *(count(lambda s, i=i: s["kind"] == i).alias(f"n_{name}") for i, (name, *_) in enumerate(PATTERNS)),
+        *(count(of_kind(i)).alias(f"n_{name}") for i, (name, *_) in enumerate(PATTERNS)),
         F.sha2(joined(F.filter("spans", lambda s: s["kind"] < len(PATTERNS))), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
