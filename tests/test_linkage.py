@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from zonekit.plans.adverse_events import FIELDS, SEVERITIES
-from zonekit.plans.linkage import DETAILS, probable_duplicate_reports
+from zonekit.plans.linkage import DETAILS, _candidates, probable_duplicate_reports
 from zonekit.plans.narratives import narrative_severity_coding
 from zonekit.sources.tables import read_table
 
@@ -40,6 +40,16 @@ def test_copies_with_one_changed_field_are_paired(spark):
     assert probable_duplicate_reports(rows.limit(0)).isEmpty()
 
 
+def test_candidates_are_ids_and_not_whole_reports(spark):
+    report = ("SUB-00001", "S-1", "Nausea", "MILD", "2024-01-01", "2024-01-02")
+    changed = ("SUB-00071", *report[1:])
+    short = ("P1", "S-2", *report[2:])  # its open characters outnumber its own
+    reports = spark.createDataFrame([(*r, i) for i, r in enumerate([report, changed, short])], [*FIELDS, "id"])
+    found = _candidates(reports)
+    assert dict(found.dtypes) == {"changed": "string", "first": "bigint", "second": "bigint"}
+    assert [tuple(r) for r in found.collect()] == [("subject_id", 0, 1)]
+
+
 def test_hidden_codes_are_suggested_again(spark):
     rows = read_table(spark, tables_dir("sf0.01"), "ae_narratives")
     hidden = F.xxhash64("narrative_id") % 10 == 0

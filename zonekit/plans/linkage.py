@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zonekit.functions.dates import parse_iso_date
 from zonekit.plans.adverse_events import FIELDS
-from zonekit.session import ensure_checkpoint_dir
+from zonekit.session import new_work_dir
 
 DETAILS = tuple(f for f in FIELDS if f != "study_id")
 LEAST_PROBABILITY = 0.5
@@ -38,16 +38,19 @@ def _masked(subject: Column) -> Column:
 
 
 def _candidates(reports: DataFrame) -> DataFrame:
-    """(changed, first, second): the pairs that agree in all but one field."""
-    found = []
-    for changed in DETAILS:
-        keys = [F.col(c).alias(f"_{c}") for c in FIELDS if c != changed]
-        key = F.explode(_masked(F.col(changed))).alias("_open") if changed == "subject_id" else F.lit("").alias("_open")
-        report = F.struct(*FIELDS)
-        groups = reports.select(*keys, key, report.alias("report")).groupBy(*[f"_{c}" for c in FIELDS if c != changed], "_open")
-        pairs = groups.agg(F.count("*").alias("n"), F.min("report").alias("first"), F.max("report").alias("second")).where("n = 2")
-        found.append(pairs.select(F.lit(changed).alias("changed"), "first", "second"))
-    return reduce(DataFrame.union, found)
+    """(changed, first, second): the ids of pairs that agree in all but one field.
+
+    Only a 64-bit hash of what agrees and the report's id are grouped, not the values."""
+    def keys(number: int, changed: str) -> Column:
+        same = [F.col(c) for c in FIELDS if c != changed]
+        left_open = F.array_distinct(_masked(F.col(changed))) if changed == "subject_id" else F.array(F.lit(""))
+        return F.transform(left_open, lambda x: F.struct(F.lit(number).alias("changed"), F.xxhash64(F.lit(number), *same, x).alias("key")))
+
+    return (
+        reports.select("id", F.inline(F.concat(*[keys(i, c) for i, c in enumerate(DETAILS)]))).repartition("changed", "key").groupBy("changed", "key")
+        .agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("second")).where("n = 2")
+        .select(F.get(F.array(*map(F.lit, DETAILS)), "changed").alias("changed"), "first", "second")
+    )
 
 
 def chance_pairs(reports: DataFrame) -> dict[str, float]:
@@ -79,15 +82,23 @@ def probable_duplicate_reports(processed: DataFrame, least_probability: float =
     """Pairs of reports that probably describe the same event, the smaller one first, with
     match_probability. Exact repeats are one report and make no pair; reports with a NULL in a
     field take no part."""
-    ensure_checkpoint_dir(processed.sparkSession)
-    reports = processed.select(*FIELDS).dropna().distinct().checkpoint()
-    candidates = _candidates(reports).checkpoint()
+    spark, work = processed.sparkSession, new_work_dir(processed.sparkSession, "linkage")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    distinct = processed.select(*FIELDS).dropna().distinct()
+    reports = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "reports")
+    candidates = stored(_candidates(reports), "candidates")
     chance = chance_pairs(reports)
     found = {r.changed: r["count"] for r in candidates.groupBy("changed").count().collect()}  # a row for each field
     probability = F.coalesce(*[F.when(F.col("changed") == c, max(0.0, 1 - chance[c] / n)) for c, n in found.items()], F.lit(0.0))
     weighed = candidates.withColumn("match_probability", probability).where(F.col("match_probability") >= least_probability)
-    ordered = ["study_id", *DETAILS]
-    key = [F.struct(*[F.col(f"{side}.{c}") for c in ordered]) for side in ("first", "second")]
-    return weighed.select(F.least(*key).alias("low"), F.greatest(*key).alias("high"), "match_probability").select(
-        "low.*", *[F.col(f"high.{c}").alias(f"other_{c}") for c in DETAILS], "match_probability"
-    )
+    report = F.struct("study_id", *DETAILS)
+    sides = weighed.select("*", F.explode(F.array("first", "second")).alias("id")).join(reports, "id")
+    pairs = sides.groupBy("changed", "first", "second", "match_probability").agg(F.min(report).alias("low"), F.max(report).alias("high"))
+    # Equal hashes don't prove that the other fields agree.
+    agree = reduce(Column.__and__, [(F.col("changed") == c) | (F.col(f"low.{c}") == F.col(f"high.{c}")) for c in FIELDS])
+    agree &= F.arrays_overlap(_masked(F.col("low.subject_id")), _masked(F.col("high.subject_id")))
+    return pairs.where(agree).select("low.*", *[F.col(f"high.{c}").alias(f"other_{c}") for c in DETAILS], "match_probability")
