@@ -105,6 +105,15 @@ def rules_by_hand(reports):
     return {(tuple(FIELDS[i] for i in x), FIELDS[a]): v for (x, a), v in found.items()}
 
 
+def test_rules_measure_the_same_whichever_field_reports_are_dealt_by(spark):
+    rows = [(i % 4, i % 2, i % 3, None if i % 5 else 1, i // 6, i % 7) for i in range(60)]
+    reports = spark.createDataFrame(rows, ", ".join(f"{f} long" for f in FIELDS))
+    rules = [(("subject_id",), "study_id"), (("study_id",), "subject_id"), (("study_id",), "severity"), (("onset_date",), "report_date"), (("onset_date",), "severity")]
+    whole = discovery._measured({"severity": reports.coalesce(1)}, rules)
+    assert whole[rules[0]] == (60, 0) and whole[rules[1]] == (60, 30)
+    assert discovery._measured({c: reports.repartition(c) for c in discovery.MANY_VALUED}, rules) == whole
+
+
 def test_suggested_rules_equal_a_search_of_all_field_sets(spark):
     r = random.Random(8)
     reports = []
