@@ -41,3 +41,12 @@ def test_fix_suggestions_reproduce_listed_study_fixes(spark, small_dir):
     assert rows and all((r.column_name, r.bad_value) not in listed for r in rows)
     suggested = [r for r in rows if r.suggested_value is not None]
     assert all(r.suggested_value != r.bad_value for r in suggested)
+
+
+def test_value_index_keeps_only_the_keys_of_bad_values(spark):
+    stored = spark.createDataFrame([("S-1",), ("S-1",), ("s-1",), ("S-2",)], "study_id string")
+    bad = spark.createDataFrame([("study_id", " s-1"), ("study_id", None)], "column_name string, bad_value string")
+    index = M.valid_value_index(stored, ["study_id"], bad).collect()
+    assert {(r.method, r.key, r.value, r.support) for r in index} == {
+        ("exact_trimmed", "s-1", "s-1", 1), ("case_and_space", "S-1", "S-1", 2), ("case_space_separator", "S_1", "S-1", 2), ("ascii_digits", "S-1", "S-1", 2)
+    }

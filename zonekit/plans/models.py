@@ -192,13 +192,16 @@ def _keyed(values: DataFrame, value_col: str) -> DataFrame:
     return values.select("*", F.inline(F.when(is_date, entries(True)).otherwise(entries(False))))
 
 
-def valid_value_index(processed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column, normaliser and key: the most frequent stored valid value."""
+def valid_value_index(processed: DataFrame, columns: Sequence[str], bad: DataFrame | None = None) -> DataFrame:
+    """For each column, normaliser and key: the most frequent stored valid value. With
+    ``bad`` (column_name, bad_value), only keys that one of these values has."""
     stacked = processed.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
     )
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("support"))
     keyed = _keyed(counts, "value")
+    if bad is not None:
+        keyed = keyed.join(_keyed(bad, "bad_value").select("column_name", "method", "key"), ["column_name", "method", "key"], "left_semi")
     w = Window.partitionBy("column_name", "method", "key").orderBy(F.col("support").desc(), F.col("value"))
     return keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
@@ -256,7 +259,7 @@ def fix_suggestions(quarantine: DataFrame, fixes: DataFrame, processed: DataFram
     # Used twice (scoring the methods and suggesting), so written once to the
     # checkpoint folder rather than computed twice.
     ensure_checkpoint_dir(processed.sparkSession)
-    index = valid_value_index(processed, columns).checkpoint(eager=True)
+    index = valid_value_index(processed, columns, counts.select("column_name", "bad_value").union(listed)).checkpoint(eager=True)
     accuracy = method_accuracy(fixes, processed, columns, index)
     cands = _suggest(unfixed.select("column_name", "bad_value"), index).join(
         accuracy, ["column_name", "method"], "left"
