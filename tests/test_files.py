@@ -15,6 +15,7 @@ from zonekit.plans.adverse_events import FIELDS
 from zonekit.plans.ingest import Zones, ingest_csv, load
 from zonekit.sources import zones as Z
 from zonekit.sources.csv_files import _files_to_read_whole, read_csv_by_header, read_uploads_csv, write_uploads_as_csv
+from zonekit.sources.fs import data_files, move_files
 from zonekit.sources.tables import SCHEMAS, read_table
 
 T = dt.datetime(2026, 2, 1, 12, 30, 15, tzinfo=dt.timezone.utc)
@@ -275,3 +276,18 @@ def test_a_load_adds_only_its_own_partitions(spark):
     spark.createDataFrame([("S", None), ("S", "")], "subject_id string, study_id string").write.mode("append").partitionBy("study_id").parquet(f"{work}/p")
     Z.add_partitions(spark, p, spark.createDataFrame([(None,), ("",)], "study_id string"))
     assert spark.table(p).where("study_id IS NULL").count() == 2
+
+
+def test_many_files_move_with_few_calls_each(spark, monkeypatch):
+    folder, n = fresh(), 40
+    for i in range(n):
+        _write(f"{folder}/from/part={i}", "x.txt", "made up")
+    _write(f"{folder}/from", "_SUCCESS", "")
+    client = spark.sparkContext._gateway._gateway_client
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(args) or send(*args, **more))
+    move_files(spark, f"{folder}/from", f"{folder}/to")
+    monkeypatch.undo()
+    assert data_files(spark, f"{folder}/from") == []
+    assert data_files(spark, f"{folder}/to") == sorted(f"/part={i}/x.txt" for i in range(n))
+    assert len(calls) < 24 * n
