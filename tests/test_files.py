@@ -13,6 +13,7 @@ from zonekit.plans import catalog as K
 from zonekit.plans import jobs
 from zonekit.plans.adverse_events import FIELDS
 from zonekit.plans.ingest import Zones, ingest_csv, load
+from zonekit.plans import ingest as I
 from zonekit.sources import zones as Z
 from zonekit.sources.csv_files import _files_to_read_whole, read_csv_by_header, read_uploads_csv, write_uploads_as_csv
 from zonekit.sources.fs import data_files, move_files
@@ -291,3 +292,16 @@ def test_many_files_move_with_few_calls_each(spark, monkeypatch):
     assert data_files(spark, f"{folder}/from") == []
     assert data_files(spark, f"{folder}/to") == sorted(f"/part={i}/x.txt" for i in range(n))
     assert len(calls) < 24 * n
+
+
+def test_raw_files_are_parsed_once_for_a_load(spark, monkeypatch):
+    folder, seen, real = fresh(), [], I.load
+    _write(f"{folder}/raw", "a.csv", f"{HEADER}\nSUB-00001,S1,Rash,MILD,2025-01-01,2025-01-02\n")  # a made-up report
+
+    def load_stored(spark, files, landed, *args, **more):
+        seen.extend(df._jdf.queryExecution().withCachedData().toString() for df in (files, landed))
+        return real(spark, files, landed, *args, **more)
+
+    monkeypatch.setattr(I, "load", load_stored)
+    assert ingest_csv(spark, f"{folder}/raw", Zones(f"{folder}/p", f"{folder}/q")).first().valid_records == 1
+    assert len(seen) == 2 and all("InMemoryRelation" in plan for plan in seen)
