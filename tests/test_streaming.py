@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -171,3 +172,15 @@ def test_raw_files_load_when_they_appear(spark):
     assert [r.file_path.rsplit("/", 1)[1] for r in report if r.status == "failed"] == ["other.csv"]
     assert Z.read_processed(spark, zones.processed_path).count() == 2
     assert Z.read_quarantine(spark, zones.quarantine_path).count() == 1
+
+
+def test_many_small_raw_files_load_in_one_batch(spark):
+    # made-up reports
+    folder, work = fresh(), fresh()
+    for i in range(1100):
+        with open(f"{folder}/{i}.csv", "w") as f:
+            f.write(f"{','.join(FIELDS)}\nSUB-{i:05d},S1,Rash,MILD,2024-01-02,2024-01-03\n")
+    query = I.ingest_folder_on_arrival(spark, folder, Zones(f"{work}/p", f"{work}/q"), f"{work}/ck", f"{work}/runs")
+    query.awaitTermination()
+    assert len(os.listdir(f"{work}/ck/staging")) == 2  # the batch and its marker
+    assert Z.read_processed(spark, f"{work}/p").count() == 1100
