@@ -143,6 +143,22 @@ def test_schema_evolution_only_adds(spark, small_dir):
     assert stored.where(F.col("patient_name") == "Jane Roe").count() == 1
 
 
+def test_schema_evolution_joins_uploads_not_their_rows(spark, monkeypatch):
+    files, landed = _made_up_uploads(spark)
+    frame, repeated = type(landed), []
+    join = frame.join
+
+    def checked_join(left, right, on=None, how=None):
+        if on == "upload_id" and right.count() > right.select(on).distinct().count():
+            repeated.append(right.columns)
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frame, "join", checked_join)
+    work = fresh()
+    K.schema_evolution(spark, files, landed, f"{work}/p", f"{work}/q", "ae_evolution_joins", f"{work}/db", at=T)
+    assert not repeated
+
+
 def test_ingest_csv_from_raw_files(spark):
     # made-up raw uploads: two header orders, a missing column, a header-only and a zero-byte file
     raw = fresh()

@@ -130,7 +130,7 @@ def schema_evolution(
     processed table and list its columns (which only ever grow)."""
     processed, quarantine = Z.register_zones(spark, processed_path, quarantine_path, database, database_location)
     # A column that only headers name has no values, but the table gets it.
-    headers = files.where(F.size(missing_columns(F.col("header"))) == 0).join(landed, "upload_id", "left_semi")
+    headers = files.where(F.size(missing_columns(F.col("header"))) == 0).join(landed.select("upload_id").distinct(), "upload_id", "left_semi")
     named = headers.select(F.explode(header_columns(F.col("header"))).alias("name")).where("name <> ''").distinct().collect()
     new = sorted({r["name"] for r in named} - set(landed.columns))
     landed = landed.withColumns({name: F.lit(None).cast("string") for name in new})
